@@ -261,3 +261,65 @@ def approx_category_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekday_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled estimate of trips per base and weekday."""
     return trips.approx_weekday_totals(_lines(spark, data_dir, "trips"))
+
+
+def sink_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday report written as key-value lines to a fresh folder, read back."""
+    from tally.plans.roundtrip import weekday_totals_written
+    from tally.session import fresh_folder
+
+    return weekday_totals_written(spark, _lines(spark, data_dir, "trips"), fresh_folder(spark, "weekday-totals"))
+
+
+def sink_spaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category's mean rate written as spaced lines to a fresh folder, read back."""
+    from tally.plans.roundtrip import categories_written
+    from tally.session import fresh_folder
+
+    return categories_written(spark, _lines(spark, data_dir, "videos"), fresh_folder(spark, "categories"))
+
+
+def sink_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loose genre report written as tuple lines to a fresh folder, read back."""
+    from tally.plans.roundtrip import loose_genres_written
+    from tally.session import fresh_folder
+
+    return loose_genres_written(spark, _lines(spark, data_dir, "movies"), fresh_folder(spark, "genres-loose"))
+
+
+def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a folder holds after a second write in 'overwrite' and in 'errorifexists' mode."""
+    from tally.plans.roundtrip import write_modes_demo
+    from tally.session import fresh_folder
+
+    return write_modes_demo(
+        spark, _lines(spark, data_dir, "movies"), _lines(spark, data_dir, "trips"), fresh_folder(spark, "modes")
+    )
+
+
+def report_suite(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Run the four reports into a fresh output root and summarize what was written."""
+    from tally.plans.suite import run_reports
+    from tally.session import fresh_folder
+    from tally.sources.lines import LINE_TABLES
+
+    inputs = {r: table_path(data_dir, r) for r in LINE_TABLES}
+    return run_reports(spark, inputs, fresh_folder(spark, "reports"), k)
+
+
+def movie_user_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-movie rating offsets of the baseline model."""
+    from tally.plans.biases import movie_user_biases as fit
+    from tally.session import shared_root
+
+    shared_root(spark)
+    return fit(_lines(spark, data_dir, "ratings"))
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the newest tenth of the ratings from the older ones."""
+    from tally.plans.biases import predict_held_out
+    from tally.session import shared_root
+
+    shared_root(spark)
+    return predict_held_out(_lines(spark, data_dir, "ratings"))

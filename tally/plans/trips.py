@@ -10,9 +10,10 @@ from tally.operators.aggregate import sum_by
 from tally.operators.arrival import with_prior_max
 from tally.operators.calendar import with_weekday
 from tally.operators.rank import report_positions, top_k
+from tally.operators.validate import require_valid
 from tally.plans.common import Report, labelled_rejects
 from tally.sinks.text import write_key_value, write_tuples
-from tally.sources.ingest import Parsed, ingest_trips, ingest_trips_loose
+from tally.sources.ingest import BLANK, Parsed, ingest_trips, ingest_trips_loose
 from tally.plans.sql_parts import DATED_TRIPS_CTE, TRIPS_CTE, with_ctes
 
 MEASURES = {"trips": "trips", "active_vehicles": "active_vehicles"}
@@ -63,6 +64,20 @@ def save_weekday_totals_loose(totals: DataFrame, path: str) -> None:
     write_tuples(totals, ["base", "weekday", "trips", "active_vehicles"], path, "errorifexists")
 
 
+def ingest_trips_or_fail(trip_lines: DataFrame) -> DataFrame:
+    """Strict trip ingest that stops the job on the first malformed line.
+
+    Blank lines are skipped as usual. The error names the line id and the failed rule.
+    The check runs on every line before any later filter can drop it.
+    """
+    tagged = ingest_trips(trip_lines).tagged
+    reason = F.col("reason")
+    message = F.concat(F.lit("malformed trip line "), F.col("line_id").cast("string"), F.lit(": "), reason)
+    checked = require_valid(tagged, reason.isNull() | (reason == BLANK), message)
+    parsed = ingest_trips(checked.select("line_id", "line"))
+    return parsed.rows
+
+
 def weekday_report_positions(totals: DataFrame) -> DataFrame:
     """Each weekday_totals row with its 1-based position in the written report order."""
     return report_positions(totals, report_order(), "pos").select("base", "weekday", "pos")
