@@ -27,17 +27,40 @@ def trim_c0(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(C0_CHARS))
 
 
-def fields_nonempty(c: Column | str, delimiter_regex: str) -> Column:
-    """Split on a delimiter, left to right without overlap, and drop every empty field."""
-    return F.array_remove(F.split(_col(c), delimiter_regex), "")
+# Regex metacharacters; a one-character delimiter among them is escaped with a backslash.
+_REGEX_META = ".$|()[{^?*+\\"
+# Stand-in for a multi-character delimiter, so the split runs on one character.
+_PLACEHOLDER = "\u0001"
 
 
-def fields_keep_inner(c: Column | str, delimiter_regex: str) -> Column:
+def split_literal(c: Column | str, delimiter: str, limit: int = -1) -> Column:
+    """Split on a literal delimiter, left to right without overlap, keeping empty fields.
+
+    Spark's split compiles its regex for every row unless the pattern is one plain
+    character or a backslash-escaped one. A one-character delimiter is passed in that
+    form; a longer one is first replaced, left to right, by a control character, and
+    lines already holding that character take the general regex path.
+    """
+    c = _col(c)
+    if len(delimiter) == 1:
+        pattern = "\\" + delimiter if delimiter in _REGEX_META else delimiter
+        return F.split(c, pattern, limit)
+    quoted = "".join("\\" + ch if ch in _REGEX_META else ch for ch in delimiter)
+    fast = F.split(F.replace(c, F.lit(delimiter), F.lit(_PLACEHOLDER)), _PLACEHOLDER, limit)
+    return F.when(F.instr(c, _PLACEHOLDER) == 0, fast).otherwise(F.split(c, quoted, limit))
+
+
+def fields_nonempty(c: Column | str, delimiter: str) -> Column:
+    """Split on a literal delimiter, left to right without overlap, and drop every empty field."""
+    return F.array_remove(split_literal(c, delimiter), "")
+
+
+def fields_keep_inner(c: Column | str, delimiter: str) -> Column:
     """Split keeping leading and inner empty fields but dropping trailing empty ones.
 
     An input made only of delimiters gives an empty array, as does the empty string.
     """
-    parts = F.split(_col(c), delimiter_regex, -1)
+    parts = split_literal(c, delimiter)
     last_filled = F.coalesce(
         F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i).otherwise(F.lit(-1)))),
         F.lit(-1),

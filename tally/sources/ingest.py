@@ -39,7 +39,7 @@ RATE_NOT_DECIMAL = "rate is not a decimal number"
 
 MOVIE_DELIMITER = "::"
 TRIP_DELIMITER = ","
-LIST_DELIMITER = "[|]"
+LIST_DELIMITER = "|"
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,16 @@ def is_rejected(reason: Column, skip_blank: bool) -> Column:
     return bad
 
 
+def _split_once(lines: DataFrame, fields: Column) -> DataFrame:
+    """Lines with their field array ``_f``, split exactly once per line.
+
+    The array comes out of a one-element generator. Filters on the fields cannot be
+    pushed below a generator, so the optimizer cannot inline the split into every
+    check and output column (which would split each line many times).
+    """
+    return lines.select("line_id", "line", F.explode(F.array(fields)).alias("_f"))
+
+
 def _reason(*rules: tuple[Column, str]) -> Column:
     """First failed rule wins; null when every rule passes."""
     out = None
@@ -93,7 +103,7 @@ def ingest_movies(lines: DataFrame, integer_id: bool = False) -> Parsed:
     report requires.
     """
     f = fields_nonempty(F.col("line"), MOVIE_DELIMITER)
-    parsed = lines.select("line_id", "line", f.alias("_f"))
+    parsed = _split_once(lines, f)
     parts = F.col("_f")
     movie_id = trim_c0(field(parts, 1))
     rules = [(F.col("line") == "", BLANK), (F.size(parts) != 3, FIELD_COUNT)]
@@ -138,7 +148,7 @@ def ingest_ratings(lines: DataFrame, with_timestamp: bool = False) -> Parsed:
     returned unchecked as ``timestamp_text`` only with ``with_timestamp``.
     """
     f = fields_nonempty(F.col("line"), MOVIE_DELIMITER)
-    parsed = lines.select("line_id", "line", f.alias("_f"))
+    parsed = _split_once(lines, f)
     parts = F.col("_f")
     user_id = trim_c0(field(parts, 1))
     rating = trim_c0(field(parts, 3))
@@ -163,7 +173,7 @@ def ingest_ratings(lines: DataFrame, with_timestamp: bool = False) -> Parsed:
 
 
 def _trips(lines: DataFrame, parts_expr: Column, strict: bool) -> Parsed:
-    parsed = lines.select("line_id", "line", parts_expr.alias("_f"))
+    parsed = _split_once(lines, parts_expr)
     parts = F.col("_f")
     vehicles = trim_c0(field(parts, 3))
     trips = trim_c0(field(parts, 4))
@@ -217,7 +227,7 @@ def ingest_videos(lines: DataFrame) -> Parsed:
     double. Blank lines are malformed.
     """
     f = fields_nonempty(F.col("line"), LIST_DELIMITER)
-    parsed = lines.select("line_id", "line", f.alias("_f"))
+    parsed = _split_once(lines, f)
     parts = F.col("_f")
     n = F.size(parts)
     rate = trim_c0(field(parts, -1))
