@@ -238,6 +238,11 @@ def late_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.late_rating_lines(_lines(spark, data_dir, "ratings"))
 
 
+def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings, distinct movies and mean rating per calendar month."""
+    return movies.monthly_ratings(_lines(spark, data_dir, "ratings"))
+
+
 def bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed line of the four inputs."""
     return quality.bad_lines(*[_lines(spark, data_dir, r) for r in ("movies", "ratings", "trips", "videos")])

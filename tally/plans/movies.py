@@ -242,6 +242,30 @@ def late_rating_lines(rating_lines: DataFrame) -> DataFrame:
     return count_by(lagging.select(days.alias("lag_days")), ["lag_days"])
 
 
+def monthly_ratings(rating_lines: DataFrame) -> DataFrame:
+    """Valid ratings per calendar month (UTC) of their Unix-seconds timestamp.
+
+    Output: month ('YYYY-MM'), n_ratings, n_movies (distinct movie id texts, exact, from a
+    per-(month, movie) pre-aggregation) and the exact mean rating. Lines whose timestamp
+    is not an integer are left out.
+    """
+    rows = ingest_ratings(rating_lines, with_timestamp=True).rows
+    stamped = rows.where(is_int64(F.col("timestamp_text"))).select(
+        F.date_format(
+            F.timestamp_seconds(F.col("timestamp_text").try_cast("bigint")), "yyyy-MM"
+        ).alias("month"),
+        "movie_id",
+        "rating",
+    )
+    per_movie = stamped.groupBy("month", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("s")
+    )
+    out = per_movie.groupBy("month").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_movies"), F.sum("s").alias("_s")
+    )
+    return out.select("month", "n_ratings", "n_movies", (F.col("_s") / F.col("n_ratings")).cast("double").alias("mean"))
+
+
 def approx_distinct_raters(rating_lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct users per movie id (HyperLogLog++, relative error ``rsd``).
 
@@ -397,6 +421,15 @@ FROM (SELECT ts, max(ts) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING
 WHERE prior > ts GROUP BY 1"""
 )
 
+# DuckDB statement of ratings per calendar month of their timestamp.
+MONTHLY_RATINGS_SQL = (
+    _R
+    + """SELECT strftime(make_timestamp(CAST(ts_text AS BIGINT) * 1000000), '%Y-%m') AS month, count(*) AS n_ratings,
+       count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean
+FROM ratings_v WHERE regexp_full_match(ts_text, '[+-]?[0-9]+') AND TRY_CAST(ts_text AS BIGINT) IS NOT NULL
+GROUP BY 1"""
+)
+
 # DuckDB statement of the genre list elements of every valid movie line.
 EXPLODE_TAGS_SQL = (
     with_ctes(MOVIES_CTE)

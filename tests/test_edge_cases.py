@@ -1,5 +1,7 @@
 """Edge cases of the ingest rules, dates, rounding, ties and failure handling."""
 
+# All record lines in this module are made up for these tests.
+
 import pytest
 from pyspark.sql import functions as F
 

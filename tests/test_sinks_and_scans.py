@@ -1,5 +1,7 @@
 """Written text layouts read back, folder scans and write modes."""
 
+# All records and files written here are made up for these tests.
+
 import os
 
 import pytest
