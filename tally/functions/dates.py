@@ -23,12 +23,14 @@ def lenient_mdy_date(c: Column | str) -> Column:
     '13/1/2015' is 1 January 2016.
     """
     c = F.col(c) if isinstance(c, str) else c
-    matched = F.coalesce(c.rlike(MDY_PATTERN), F.lit(False))
-    month = F.regexp_extract(c, MDY_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(c, MDY_PATTERN, 2).try_cast("int")
-    year = F.regexp_extract(c, MDY_PATTERN, 3).try_cast("int")
+    # One regex evaluation per value: take the whole match, then split it on '/'.
+    found = F.regexp_extract(c, MDY_PATTERN, 0)
+    parts = F.split(F.trim(found, F.lit(" \t")), "/")
+    month = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    day = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    year = F.try_element_at(parts, F.lit(3)).try_cast("int")
     first_of_year = F.make_date(year, F.lit(1), F.lit(1))
-    return F.when(matched, F.date_add(F.add_months(first_of_year, month - 1), day - 1))
+    return F.when(F.coalesce(found != "", F.lit(False)), F.date_add(F.add_months(first_of_year, month - 1), day - 1))
 
 
 def weekday_number(date: Column) -> Column:
