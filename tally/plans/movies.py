@@ -7,7 +7,7 @@ combined map-side instead of reaching one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.aggregate import count_by, mean_by
@@ -135,7 +135,7 @@ def most_rated_movies(rating_lines: DataFrame, k: int) -> DataFrame:
     rows = ingest_ratings(rating_lines).rows
     counts = count_by(rows, ["movie_id"], out="n_ratings")
     best = top_k(counts, "n_ratings", k, "movie_id")
-    spark = SparkSession.getActiveSession()
+    spark = rating_lines.sparkSession
     # The total is a scalar subquery over the same per-movie counts, evaluated once.
     return spark.sql(
         "SELECT movie_id, n_ratings, "
