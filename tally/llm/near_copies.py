@@ -8,9 +8,12 @@ make none. Instead a document with k of them in its prefix lengthens the prefix
 share k more shingles, of which at least one is then a rarer one. A document whose rarer
 shingles still promise many candidates lengthens it further and asks for more shared shingles.
 
-Documents made almost wholly of common shingles belong to large families of near copies.
-Each is compared with the most typical document that shares a shingle; pairs which that leaves
-in different components are compared one by one. Every candidate is verified on whole sets.
+Documents made almost wholly of common shingles belong to large families of near copies, whose
+members need not be similar to each other. For them all shingles count, not only a prefix: two
+of them share the rarer shingles that they meet in, and at most as many common ones as either
+has. Where the common ones alone could do, each is compared with the most typical document that
+shares one, and pairs which that leaves in different components are compared one by one.
+Every candidate is verified on whole sets.
 """
 
 from __future__ import annotations
@@ -61,9 +64,11 @@ def _prefix(n: int) -> tuple[int, int]:
     return n - -(-SIMILAR * n // 100) + 1, STRETCH * n // 100
 
 
-def _repeated_shingles(docs: DataFrame) -> DataFrame:
+def _repeated_shingles(docs: DataFrame, whole: bool = False) -> DataFrame:
     """(shingle, node, beyond, shared_by): prefix shingles that more than one set has.
 
+    ``whole``: all shingles, not only those of the prefix.
+
     ``beyond`` is the place after the end of the shortest prefix, 0 within it. Shingles
     travel as packed arrays, sorted and cut into buckets by hash. Of a shingle that a task
     finds in more than ``COMMON`` sets, only enough to show that go to its bucket; the rest are
@@ -93,7 +98,7 @@ def _repeated_shingles(docs: DataFrame) -> DataFrame:
                 if len(s) and (node := _signature(s)) not in sent:
                     sent.add(node)
                     short, more = _prefix(len(s))
-                    s = s[: short + more]
+                    s = s if whole else s[: short + more]
                     beyond = np.maximum(np.arange(1 - short, len(s) + 1 - short), 0).astype(np.int32)
                     held.append((s, np.full(len(s), node, np.int64), beyond))
                     n_held += len(s)
@@ -155,7 +160,6 @@ def _reaches(shared: DataFrame, sizes: DataFrame) -> DataFrame:
             F.when(F.col("dense"), F.col("most")).when(F.col("grown"), F.col("far")).otherwise(F.col("k")).alias("reach"),
             F.when(F.col("dense"), 1).when(F.col("grown"), F.col("far_need")).otherwise(F.col("k_need")).alias("need"),
             "dense",
-            F.size("places").alias("common"),
         )
     )
 
@@ -168,6 +172,28 @@ def _sides(left: DataFrame, right: DataFrame, on: str, also: str) -> DataFrame:
     return a.join(b, on).where(also).where(fits)
 
 
+def _common_could_do(met: str = "0"):
+    """Whether ``met`` rarer shingles and the common ones of either document can be enough."""
+    return f"(({met}) + least(held_a, held_b)) * {100 + SIMILAR} >= {SIMILAR} * (n_a + n_b)"
+
+
+def _dense_documents(docs: DataFrame, nodes: DataFrame, reaches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of documents made of common shingles: (node, n, held), and pairs that share rarer ones.
+
+    ``held`` is the number of shingles that more than COMMON of these documents have.
+    """
+    dense = nodes.join(reaches.where("dense").select("node"), "node")
+    ids = small_side(stored(dense.select("doc_id"), "dense-ids"))
+    text = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
+    shared = stored(_repeated_shingles(text, whole=True), "dense-shingles")
+    held = shared.where(f"shared_by > {COMMON}").groupBy("node").agg(F.count("*").alias("held"))
+    dense = stored(dense.join(held, "node", "left").select("node", "n", F.coalesce("held", F.lit(0)).alias("held")), "dense")
+    rarer = shared.where(f"shared_by <= {COMMON}").select("shingle", "node").join(dense, "node")
+    met = _sides(rarer, rarer, "shingle", "node_a < node_b").groupBy("node_a", "node_b", "n_a", "n_b", "held_a", "held_b")
+    pairs = met.agg(F.count("*").alias("met")).where(_common_could_do("met"))
+    return dense, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose whole shingle sets are similar enough."""
 
@@ -228,21 +254,23 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .select("a", "b")
     )
 
-    dense = stored(
-        meets.where(f"shared_by > {COMMON} and dense and beyond = 0").select("shingle", "node", "n", "common"), "dense"
+    dense, dense_pairs = _dense_documents(docs, nodes, reaches)
+    core = stored(
+        shared.where(f"shared_by > {COMMON} and beyond = 0").select("shingle", "node").join(dense, "node"), "dense-prefixes"
     )
-    typical = dense.groupBy("shingle").agg(F.max(F.struct("common", "node", "n")).alias("best"))
-    typical = typical.select("shingle", "best.node", "best.n")
-    stars = _sides(dense.select("shingle", "node", "n"), typical, "shingle", "node_a <> node_b")
+    typical = core.groupBy("shingle").agg(F.max(F.struct("held", "node", "n")).alias("best"))
+    typical = typical.select("shingle", "best.*")
+    stars = _sides(core, typical, "shingle", "node_a <> node_b").where(_common_could_do())
     stars = stars.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-    links = stored(_verified(stored(pairs.union(stars).distinct(), "candidates"), docs, nodes), "similar")
+    pairs = pairs.union(dense_pairs).union(stars).distinct()
+    links = stored(_verified(stored(pairs, "candidates"), docs, nodes), "similar")
     groups = stored(components(links), "groups")
 
     # Dense documents that share a shingle but are still in different components.
-    placed = dense.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = core.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = placed.join(split.select("shingle"), "shingle").select("shingle", "node", "n", "component")
-    rest = _sides(apart, apart, "shingle", "node_a < node_b and component_a <> component_b")
+    apart = placed.join(split.select("shingle"), "shingle")
+    rest = _sides(apart, apart, "shingle", "node_a < node_b and component_a <> component_b").where(_common_could_do())
     rest = stored(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "candidates")
     if not rest.isEmpty():
         more = stored(_verified(rest, docs, nodes), "similar")
