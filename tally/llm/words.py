@@ -63,24 +63,37 @@ class TextSlice:
         data = texts.buffers()[2]
         self.data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.zeros(0, np.uint8)
         self.offsets = bounds - bounds[0]
+        self._sums: np.ndarray | None = None
 
-    def words(self, ends: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
-        """(hashes, first): text ``i`` has the word hashes ``hashes[first[i]:first[i + 1]]``."""
-        n = len(self.data)
-        if n == 0:
-            return np.zeros(0, np.uint64), np.zeros(len(self.offsets), np.int64)
+    def spans(self, ends: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts and stops in ``data``; no word reaches over two texts."""
         inside = ~ends[self.data]
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
-        firsts = self.offsets[:-1][self.offsets[:-1] < n]
+        firsts = self.offsets[:-1][self.offsets[:-1] < len(self.data)]
         opens[firsts] = inside[firsts]
         closes = inside.copy()
         closes[:-1] &= ~inside[1:] | opens[1:]
-        start, stop = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[self.data] * _power_table(_STEP, n), out=sums[1:])
-        hashes = mix((sums[stop] - sums[start]) * _power_table(_BACK, n)[start])
-        return hashes, np.searchsorted(start, self.offsets)
+        return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+    def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The hash of each run of bytes, letters A-Z taken as a-z."""
+        n = len(self.data)
+        if self._sums is None:
+            self._sums = np.zeros(n + 1, np.uint64)
+            np.cumsum(_BYTE_VALUE[self.data] * _power_table(_STEP, n), out=self._sums[1:])
+        return mix((self._sums[stop] - self._sums[start]) * _power_table(_BACK, n)[start])
+
+    def words(self, ends: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+        """(hashes, first): text ``i`` has the word hashes ``hashes[first[i]:first[i + 1]]``."""
+        start, stop = self.spans(ends)
+        return self.hashes(start, stop), np.searchsorted(start, self.offsets)
+
+
+def text_hashes(texts: list[str], ends: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+    """``TextSlice.words`` of a few texts in memory, such as word lists or queries."""
+    column = pa.array(texts, pa.string())
+    return TextSlice(pa.record_batch([column], ["text"]), column).words(ends)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[TextSlice]:
