@@ -34,7 +34,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(_FOLD.astype(np.uint64) + np.uint64(1))  # upper-case letters count as lower-case
+_FOLDED = mix(_FOLD.astype(np.uint64) + np.uint64(1))  # upper-case letters count as lower-case
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -56,8 +57,8 @@ class TextSlice:
     Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``; a null text has no bytes.
     """
 
-    def __init__(self, rows: pa.RecordBatch, texts: pa.Array):
-        self.rows = rows
+    def __init__(self, rows: pa.RecordBatch, texts: pa.Array, exact: bool = False):
+        self.rows, self.exact = rows, exact
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
@@ -77,11 +78,11 @@ class TextSlice:
         return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
     def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """The hash of each run of bytes, letters A-Z taken as a-z."""
+        """The hash of each run of bytes, letters A-Z taken as a-z unless the slice is ``exact``."""
         n = len(self.data)
         if self._sums is None:
             self._sums = np.zeros(n + 1, np.uint64)
-            np.cumsum(_BYTE_VALUE[self.data] * _power_table(_STEP, n), out=self._sums[1:])
+            np.cumsum((_EXACT if self.exact else _FOLDED)[self.data] * _power_table(_STEP, n), out=self._sums[1:])
         return mix((self._sums[stop] - self._sums[start]) * _power_table(_BACK, n)[start])
 
     def words(self, ends: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
@@ -96,17 +97,19 @@ def text_hashes(texts: list[str], ends: np.ndarray = BLANKS) -> tuple[np.ndarray
     return TextSlice(pa.record_batch([column], ["text"]), column).words(ends)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[TextSlice]:
-    """Cut batches into slices of about SLICE_BYTES of text; a longer text has its own slice."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size_bytes: int = SLICE_BYTES, exact: bool = False
+) -> Iterator[TextSlice]:
+    """Cut batches into slices of about ``size_bytes`` of text; a longer text has its own slice."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
         size = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)
         total, begin = np.cumsum(size, dtype=np.int64), 0
         while begin < len(total):
             used = total[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(total, used + SLICE_BYTES, "right")))
+            end = max(begin + 1, int(np.searchsorted(total, used + size_bytes, "right")))
             part = batch.slice(begin, end - begin)
-            yield TextSlice(part, part.column(at))
+            yield TextSlice(part, part.column(at), exact)
             begin = end
 
 
