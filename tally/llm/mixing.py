@@ -106,9 +106,8 @@ def mixing_plan(docs: DataFrame, most_repeats: float = MOST_REPEATS, entropy: fl
     )
 
 
-def _mixed(docs: DataFrame, **target) -> DataFrame:
-    plan = small_side(stored(mixing_plan(docs, **target), "mixing-plan"))
-    return _placed(docs, target.get("seed", 0)).join(plan, ["_mix_source", "_mix_block"])
+def _plan(docs: DataFrame, **target) -> DataFrame:
+    return small_side(stored(mixing_plan(docs, **target), "mixing-plan"))
 
 
 def mix_sources(docs: DataFrame, **target) -> DataFrame:
@@ -119,14 +118,16 @@ def mix_sources(docs: DataFrame, **target) -> DataFrame:
     ``docs`` is read at least once. Null and empty sources count as one source; null and empty
     texts have no tokens and follow their block. An empty table gives no rows.
     """
-    return _mixed(docs, **target).select(
+    docs = docs.select("doc_id", "source", "text")
+    return _placed(docs, target.get("seed", 0)).join(_plan(docs, **target), ["_mix_source", "_mix_block"]).select(
         F.col("doc_id").cast("bigint"), "source", "pass", F.col("_mix_block").alias("block"), "place", "weight"
     )
 
 
 def repeat_sources(docs: DataFrame, **target) -> DataFrame:
     """``docs`` with each row as often as the mixture reads it; the columns stay as they are."""
-    return _mixed(docs, **target).select(docs.columns)
+    times = _plan(docs, **target).select("_mix_source", "_mix_block")
+    return _placed(docs, target.get("seed", 0)).join(times, ["_mix_source", "_mix_block"]).select(docs.columns)
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
