@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tally.llm.components import components
 from tally.llm.sharing import bucket_bits, small_side, stored
@@ -177,8 +178,8 @@ def _common_could_do(met: str = "0"):
     return f"(({met}) + least(held_a, held_b)) * {100 + SIMILAR} >= {SIMILAR} * (n_a + n_b)"
 
 
-def _dense_documents(docs: DataFrame, nodes: DataFrame, reaches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of documents made of common shingles: (node, n, held), and pairs that share rarer ones.
+def _dense_documents(docs: DataFrame, nodes: DataFrame, reaches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Of documents made of common shingles: (node, n, held), their common shingles, and pairs that share rarer ones.
 
     ``held`` is the number of shingles that more than COMMON of these documents have.
     """
@@ -186,12 +187,31 @@ def _dense_documents(docs: DataFrame, nodes: DataFrame, reaches: DataFrame) -> t
     ids = small_side(stored(dense.select("doc_id"), "dense-ids"))
     text = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
     shared = stored(_repeated_shingles(text, whole=True), "dense-shingles")
-    held = shared.where(f"shared_by > {COMMON}").groupBy("node").agg(F.count("*").alias("held"))
+    common = shared.where(f"shared_by > {COMMON}")
+    held = common.groupBy("node").agg(F.count("*").alias("held"))
     dense = stored(dense.join(held, "node", "left").select("node", "n", F.coalesce("held", F.lit(0)).alias("held")), "dense")
     rarer = shared.where(f"shared_by <= {COMMON}").select("shingle", "node").join(dense, "node")
     met = _sides(rarer, rarer, "shingle", "node_a < node_b").groupBy("node_a", "node_b", "n_a", "n_b", "held_a", "held_b")
     pairs = met.agg(F.count("*").alias("met")).where(_common_could_do("met"))
-    return dense, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    return dense, common, pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
+def _apart(dense: DataFrame, common: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) in different components whose common shingles alone could make them similar.
+
+    The smaller of two such documents lacks at most a ninth of its shingles in the other. So of its
+    common ones it's enough to look for the few rarest, one more than it may lack beside its rarer ones.
+    """
+    some = F.col("held") - F.ceil(F.col("n") * 2 * SIMILAR / (100 + SIMILAR)) + 1
+    placed = dense.withColumn("some", some).where("some > 0").join(groups, "node", "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed")
+    order = Window.partitionBy("node").orderBy("shared_by", "shingle")
+    members = common.join(placed, "node")
+    asks = members.withColumn("_n", F.row_number().over(order)).where("_n <= some")
+    columns = ["shingle", "node", "n", "held", "component"]
+    smaller = "struct(n_a, held_a, node_a) < struct(n_b, held_b, node_b) and component_a <> component_b"
+    found = _sides(asks.select(columns), members.select(columns), "shingle", smaller).where(_common_could_do())
+    return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -254,24 +274,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .select("a", "b")
     )
 
-    dense, dense_pairs = _dense_documents(docs, nodes, reaches)
+    dense, common, dense_pairs = _dense_documents(docs, nodes, reaches)
     core = stored(
         shared.where(f"shared_by > {COMMON} and beyond = 0").select("shingle", "node").join(dense, "node"), "dense-prefixes"
     )
-    typical = core.groupBy("shingle").agg(F.max(F.struct("held", "node", "n")).alias("best"))
-    typical = typical.select("shingle", "best.*")
+    share = (F.col("held") / F.col("n")).alias("share")
+    typical = core.groupBy("shingle").agg(F.max(F.struct(share, "held", "node", "n")).alias("best"))
+    typical = typical.select("shingle", "best.node", "best.n", "best.held")
     stars = _sides(core, typical, "shingle", "node_a <> node_b").where(_common_could_do())
     stars = stars.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
     pairs = pairs.union(dense_pairs).union(stars).distinct()
     links = stored(_verified(stored(pairs, "candidates"), docs, nodes), "similar")
     groups = stored(components(links), "groups")
 
-    # Dense documents that share a shingle but are still in different components.
-    placed = core.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    apart = placed.join(split.select("shingle"), "shingle")
-    rest = _sides(apart, apart, "shingle", "node_a < node_b and component_a <> component_b").where(_common_could_do())
-    rest = stored(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "candidates")
+    rest = stored(_apart(dense, common, groups), "candidates")
     if not rest.isEmpty():
         more = stored(_verified(rest, docs, nodes), "similar")
         groups = stored(components(links.union(more)), "groups")
