@@ -34,7 +34,7 @@ SIMILAR = 80  # percent
 COMMON = 16  # documents
 STRETCH = 6  # percent of a set by which its prefix may grow
 BUSY = 32  # candidates for each further shared shingle that is asked for
-FLUSH = 1_000_000  # shingles that a task holds before it sends them on
+FLUSH = 500_000  # shingles that a task holds before it sends them on
 
 
 def _signature(shingles: np.ndarray) -> int:

@@ -27,7 +27,7 @@ from tally.session import fresh_folder
 SEQUENCE = 2048  # tokens
 SHARD = 4096  # sequences
 ROUNDS = 6
-SLICE_BYTES = 4 << 20  # of text whose pieces are encoded together
+SLICE_BYTES = 2 << 20  # of text whose pieces are encoded together
 
 #: How the rank files of byte-level BPE vocabularies cut a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,10 +104,10 @@ def slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return value.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE) -> DataFrame:
+def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
     """(part, number, doc_ids, ids): the texts of each partition, joined and cut.
 
-    The last sequence of a partition is filled up with end tokens.
+    The last sequence of a partition is filled up with end tokens. Without ``with_ids``, ids are null.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,7 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE) -> Da
                 owners.append(doc_id)
                 at = 0
                 while len(held) - at >= size:
-                    rows.append((part, number, owners, held[at : at + size]))
+                    rows.append((part, number, owners, held[at : at + size] if with_ids else None))
                     at += size
                     number += 1
                     owners = [doc_id] if len(held) > at else []
@@ -137,7 +137,7 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE) -> Da
                     yield cut(rows)
                     rows = []
         if held:
-            rows.append((part, number, owners, held + end * ((size - len(held)) // 2)))
+            rows.append((part, number, owners, held + end * ((size - len(held)) // 2) if with_ids else None))
         if rows:
             yield cut(rows)
 
@@ -148,11 +148,14 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE) -> Da
 def write_training_order(docs: DataFrame, out: str, ranks: bytes, key: int = 0, length: int = SEQUENCE) -> DataFrame:
     """Write the shards under ``out`` and return where every sequence is.
 
+    Texts are encoded twice, first to count the sequences, which takes less than keeping them would.
+    So ``docs`` must give the same rows in the same partitions again, as files do.
+
     Columns: slot, shard, byte_offset (in the shard's file) and doc_ids (the documents that the sequence
     has tokens of, in order). Null and empty texts are one end token. Repeated rows are written as
     often as they occur; other columns are ignored. No rows make no shards.
     """
-    sequences = stored(token_sequences(docs, ranks, length), "token-sequences")
+    sequences = stored(token_sequences(docs, ranks, length, with_ids=False).drop("ids"), "sequences")
     parts = sequences.groupBy("part").count().orderBy("part").collect()
     first = dict(zip([p[0] for p in parts], np.cumsum([0, *(p[1] for p in parts)]).tolist()))
     n = sum(p[1] for p in parts)
@@ -165,7 +168,7 @@ def write_training_order(docs: DataFrame, out: str, ranks: bytes, key: int = 0,
             yield pa.record_batch({"slot": slot, batch.schema.names[2]: batch.column(2)})
 
     if n:
-        records = sequences.select("part", "number", "ids").mapInArrow(place, "slot bigint, ids binary")
+        records = token_sequences(docs, ranks, length).select("part", "number", "ids").mapInArrow(place, "slot bigint, ids binary")
         records = records.withColumn("shard", F.floor(F.col("slot") / SHARD).cast("int"))
         records.repartitionById(-(-n // SHARD), "shard").sortWithinPartitions("shard", "slot").select(
             "shard", F.col("ids").cast("string")

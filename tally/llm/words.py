@@ -1,7 +1,7 @@
 """Word hashes of whole texts, computed for many texts at once inside Spark tasks.
 
-Texts arrive as Arrow batches. ``text_slices`` cuts them into runs of rows of about a
-megabyte, so the working memory of a task doesn't depend on how long the texts are
+Texts arrive as Arrow batches. ``text_slices`` cuts them into runs of rows of about
+half a megabyte, so the working memory of a task doesn't depend on how long the texts are
 together, and each slice gives every word a 64-bit hash with a few passes over its bytes.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2^64
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -46,7 +46,7 @@ def _power_table(base: np.uint64, n: int) -> np.ndarray:
         table = np.full(max(n, SLICE_BYTES * 5 // 4), base, np.uint64)
         table[0] = 1
         table = np.cumprod(table, dtype=np.uint64)
-        if len(table) <= 4 * SLICE_BYTES:
+        if len(table) <= 5 * SLICE_BYTES:
             _powers[int(base)] = table
     return table[:n]
 
