@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.session import shared_root
+
 
 def check_k(k) -> int:
     """Validate a top-K size: an integer of at least 1."""
@@ -61,12 +63,13 @@ def top_k_per_group(
 def report_positions(df: DataFrame, order: Sequence[Column], out: str = "pos") -> DataFrame:
     """Add the dense 1-based position of every row in ``order`` without a global window.
 
-    The rows are range-partitioned on the order and sorted within partitions; each row
-    gets its number within its partition plus the row count of all earlier partitions.
-    Only one row per partition (the counts) is combined across partitions.
+    The rows are range-partitioned on the order; each row gets its number within its
+    partition plus the row count of all earlier partitions. Only one row per partition (the
+    counts) is combined across partitions. The partitioned rows are checkpointed, as a second
+    evaluation could choose other boundaries than the first.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn("_part", F.spark_partition_id())
+    shared_root(df.sparkSession)
+    ordered = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

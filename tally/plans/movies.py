@@ -247,13 +247,12 @@ def monthly_ratings(rating_lines: DataFrame) -> DataFrame:
 
     Output: month ('YYYY-MM'), n_ratings, n_movies (distinct movie id texts, exact, from a
     per-(month, movie) pre-aggregation) and the exact mean rating. Lines whose timestamp
-    is not an integer are left out.
+    is not an integer, or lies outside the years 1 to 9999, are left out.
     """
     rows = ingest_ratings(rating_lines, with_timestamp=True).rows
-    stamped = rows.where(is_int64(F.col("timestamp_text"))).select(
-        F.date_format(
-            F.timestamp_seconds(F.col("timestamp_text").try_cast("bigint")), "yyyy-MM"
-        ).alias("month"),
+    day = F.floor(F.col("timestamp_text").try_cast("bigint") / 86400)
+    stamped = rows.where(is_int64(F.col("timestamp_text")) & day.between(-719162, 2932896)).select(
+        F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")), "yyyy-MM").alias("month"),
         "movie_id",
         "rating",
     )
@@ -266,13 +265,14 @@ def monthly_ratings(rating_lines: DataFrame) -> DataFrame:
     return out.select("month", "n_ratings", "n_movies", (F.col("_s") / F.col("n_ratings")).cast("double").alias("mean"))
 
 
-def approx_distinct_raters(rating_lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct users per movie id (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_raters(rating_lines: DataFrame, log2_size: int = 13) -> DataFrame:
+    """Estimated distinct users per movie id, from HyperLogLog sketches.
 
-    Sketches merge map-side, so no exact set of users is ever built for a movie.
+    Sketches merge map-side and stay small and all but exact for movies with few ratings. At
+    2^13 registers the relative error of the others is about 1%.
     """
     rows = ingest_ratings(rating_lines).rows
-    return rows.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("raters"))
+    return rows.groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_size)).cast("bigint").alias("raters"))
 
 
 def rating_means_by_source(rating_lines: DataFrame, video_rows: DataFrame) -> DataFrame:

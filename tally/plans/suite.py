@@ -74,7 +74,7 @@ def run_reports(
     bad = spark.read.parquet(f"{root}/bad_lines").where(F.col("line") != "")
     rows = []
     for report, sources in REPORT_INPUTS.items():
-        written = spark.read.text(f"{root}/{report}").agg(F.count(F.lit(1)).alias("n_rows"))
+        written = read_lines(spark, f"{root}/{report}").agg(F.count(F.lit(1)).alias("n_rows"))
         n_bad = bad.where(F.col("source").isin(sources)).agg(F.count(F.lit(1)).alias("n_bad"))
         rows.append(
             written.select(F.lit(report).alias("report"), "n_rows").join(

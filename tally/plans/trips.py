@@ -160,7 +160,7 @@ def approx_weekday_totals(trip_lines: DataFrame, fraction: float = 0.1, seed: in
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be in (0, 1], got {fraction}")
-    rows = ingest_trips(trip_lines).rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    rows = ingest_trips(trip_lines.sample(withReplacement=False, fraction=fraction, seed=seed)).rows
     labelled = with_weekday(rows)
     f = F.lit(float(fraction))
     return labelled.groupBy("base", "weekday").agg(

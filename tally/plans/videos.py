@@ -14,15 +14,41 @@ from tally.plans.sql_parts import VIDEOS_CTE, half_up, with_ctes
 
 
 def category_stats(videos: DataFrame) -> DataFrame:
-    """Per category: row count, double and exact decimal rate sums, and zero rates."""
+    """Per category: row count, double and exact decimal rate sums, and zero rates.
+
+    ``n_exact`` counts the rates that the exact sum holds: all but infinite ones and those
+    of more than 20 digits before the point.
+    """
+    exact = F.col("rate").try_cast(SUM_TYPE)
     return videos.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"),
+        F.count(exact).alias("n_exact"),
         F.sum("rate").alias("rate_sum"),
-        F.sum(F.col("rate").cast(SUM_TYPE)).alias("rate_sum_exact"),
+        F.coalesce(F.sum(exact), F.lit(0).cast(SUM_TYPE)).alias("rate_sum_exact"),
         F.count(F.when(F.col("rate") == 0, F.lit(1))).alias("n_zero"),
     )
 
 
+STATS = ["n", "n_exact", "rate_sum", "rate_sum_exact", "n_zero"]
+
+
+def rank_categories(stats: DataFrame, k: int) -> DataFrame:
+    """The K best of a ``category_stats`` table: category, avg_rating and rank.
+
+    The mean is exact where the exact sum holds every rate. Else it is that of the doubles,
+    'Infinity' included, and ranks by its size.
+    """
+    exact = F.col("n_exact") == F.col("n")
+    rough = F.col("rate_sum") / F.col("n")
+    mean = F.when(exact, F.col("rate_sum_exact").cast("decimal(30,10)") / F.col("n").cast("decimal(20,0)"))
+    stats = stats.withColumns({"mean": mean, "rough": F.when(exact, mean.cast("double")).otherwise(rough)})
+    # Doubles settle the order between categories; exact means settle it where doubles can't tell.
+    stats = stats.withColumn("score", F.struct("rough", "mean"))
+    best = top_k(stats, "score", k, "category")
+    text = F.when(exact, half_up_text(F.col("rate_sum_exact"), F.col("n"), 4)).otherwise(F.format_string("%.4f", rough))
+    return best.select("category", text.alias("avg_rating"), "rank")
+
+
 def top_rated_categories(video_lines: DataFrame, k: int) -> Report:
     """The K categories with the highest mean rate, ties to the smaller category.
 
@@ -32,14 +58,7 @@ def top_rated_categories(video_lines: DataFrame, k: int) -> Report:
     """
     check_k(k)
     videos = ingest_videos(video_lines)
-    stats = category_stats(videos.rows).withColumn(
-        "mean", F.col("rate_sum_exact").cast("decimal(30,10)") / F.col("n").cast("decimal(20,0)")
-    )
-    best = top_k(stats, "mean", k, "category")
-    exact_text = half_up_text(F.col("rate_sum_exact"), F.col("n"), 4)
-    # A decimal sum overflows only for rates beyond 1e19; such a mean is printed from doubles.
-    fallback = F.format_string("%.4f", F.col("rate_sum") / F.col("n"))
-    out = best.select("category", F.coalesce(exact_text, fallback).alias("avg_rating"), "rank")
+    out = rank_categories(category_stats(videos.rows), k)
     return Report(out, labelled_rejects(video_lines=videos))
 
 

@@ -6,7 +6,7 @@ quarantine folder and its partial aggregate is merged into the stored result tab
 
 Exactly-once comes from the stream's checkpoint (which files form batch N is logged
 before N runs) and from idempotent writes: batch N writes version N of the result
-table, computed from the newest version older than N plus the batch, and its
+table, computed from version N - 1 plus the batch, and its
 quarantine part ``batch=N``. A batch that is re-run after a failure rewrites the same
 version from the same inputs. Readers take the newest version.
 
@@ -22,14 +22,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from tally.functions.numbers import SUM_TYPE
 from tally.operators.aggregate import count_by
 from tally.operators.tags import explode_tags
 from tally.plans.common import exact_mean
 from tally.plans.movies import DEFAULT_TAG, tagged_movies
 from tally.plans.trips import MEASURES
+from tally.plans.videos import STATS, category_stats, rank_categories
 from tally.operators.calendar import with_weekday
 from tally.operators.aggregate import sum_by
 from tally.operators.rank import check_k, top_k
@@ -49,13 +48,15 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
 
 
 def current_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a versioned table (older than ``before`` if given), or None."""
-    try:
-        versions = spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    """The newest version of a versioned table, or the one that batch ``before`` builds on.
+
+    Batches are numbered without gaps, so batch 0 builds on nothing and every other one on
+    the version before it. A version that is missing or can't be read is an error: to start
+    again from nothing would lose what was counted.
+    """
     if before is not None:
-        versions = versions.where(F.col("version") < before)
+        return spark.read.parquet(f"{root}/version={before - 1}") if before else None
+    versions = spark.read.parquet(root)
     newest = versions.agg(F.max("version").alias("v")).first()["v"]
     if newest is None:
         return None
@@ -178,17 +179,9 @@ def top_rated_categories_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest_videos(batch)
         _quarantine(parsed, f"{state_dir}/quarantine", batch_id)
-        delta = parsed.rows.groupBy("category").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.col("rate").cast(SUM_TYPE)).alias("rate_sum_exact")
-        )
-        merged = _merge(current_version(spark, table, batch_id), delta, ["category"], ["n", "rate_sum_exact"])
+        merged = _merge(current_version(spark, table, batch_id), category_stats(parsed.rows), ["category"], STATS)
         _write_version(merged, table, batch_id)
-        stats = spark.read.parquet(f"{table}/version={batch_id}").withColumn(
-            "mean", F.col("rate_sum_exact").cast("decimal(30,10)") / F.col("n").cast("decimal(20,0)")
-        )
-        best = top_k(stats, "mean", k, "category")
-        ranked = best.select("category", half_up_text(F.col("rate_sum_exact"), F.col("n"), 4).alias("avg_rating"), "rank")
-        _write_version(ranked, result, batch_id)
+        _write_version(rank_categories(spark.read.parquet(f"{table}/version={batch_id}"), k), result, batch_id)
 
     return _start(line_stream(spark, source_dir, files_per_batch), state_dir, on_batch, available_now)
 
@@ -212,7 +205,9 @@ def top_rated_movies_stream(
     check_k(k)
     table = f"{state_dir}/table"
     result = f"{state_dir}/result"
-    movies = tagged_movies(ingest_movies(movie_lines).rows, tag)
+    stored = f"{state_dir}/movies"
+    tagged_movies(ingest_movies(movie_lines).rows, tag).write.mode("overwrite").parquet(stored)
+    movies = spark.read.parquet(stored)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest_ratings(batch)

@@ -1,16 +1,27 @@
-"""Event-time windowed trip totals with a lateness allowance."""
+"""Daily trip totals that are final once a day is closed, with an allowance for late lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.dates import lenient_mdy_date
 from tally.sources.ingest import ingest_trips
-from tally.streaming.incremental import line_stream
+from tally.streaming.incremental import _merge, _start, _write_version, current_version, line_stream
 
-DEFAULT_LATENESS_DAYS = 7
+DEFAULT_LATENESS_DAYS = 30
+#: The share of a batch's lines whose dates are believed when the clock moves on.
+BELIEVED = 0.99
+SUMS = ["n_lines", "trips", "active_vehicles"]
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "base").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.col("trips").cast("bigint")).alias("trips"),
+        F.sum(F.col("active_vehicles").cast("bigint")).alias("active_vehicles"),
+    )
 
 
 def daily_trips_stream(
@@ -21,31 +32,32 @@ def daily_trips_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily trip totals per base by event date, appended once a day is closed.
+    """Daily trip totals per base by event date; a day's rows appear once it is closed.
 
-    The event time is the trip line's date. A day closes when the watermark (the
-    newest date seen minus ``lateness_days``) passes its end; its row is then appended
-    to ``state_dir/result``. Lines older than the watermark are dropped, and lines
-    without a readable date have no day. State is kept per open (day, base) only.
+    After each batch the clock moves to the date that 99% of the batch's lines don't exceed, less
+    ``lateness_days``, if that is later. Days before it are closed. A few lines with stray
+    future dates, such as a 13th month, thus close nothing. Tables under ``state_dir``:
+    ``result`` (closed days), ``table`` (versions of the open days), ``late`` (totals of lines
+    for days that were closed already) and ``clock``. Every line with a readable date counts in
+    exactly one of the first three.
     """
-    lines = line_stream(spark, source_dir, files_per_batch)
-    rows = ingest_trips(lines).rows.withColumn("date", lenient_mdy_date(F.col("date_text")))
-    timed = rows.where(F.col("date").isNotNull()).withColumn("event_time", F.col("date").cast("timestamp"))
-    daily = (
-        timed.withWatermark("event_time", f"{int(lateness_days)} days")
-        .groupBy(F.window("event_time", "1 day"), "base")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.sum(F.col("trips").cast("bigint")).alias("trips"),
-            F.sum(F.col("active_vehicles").cast("bigint")).alias("active_vehicles"),
-        )
-        .select(F.col("window.start").cast("date").alias("day"), "base", "n_lines", "trips", "active_vehicles")
-    )
-    writer = (
-        daily.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{state_dir}/result")
-        .option("checkpointLocation", f"{state_dir}/progress")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    table, clock = f"{state_dir}/table", f"{state_dir}/clock"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        day = lenient_mdy_date(F.col("date_text")).cast("date")
+        rows = ingest_trips(batch).rows.withColumn("day", day).where(F.col("day").isNotNull())
+        before = current_version(spark, clock, batch_id)
+        closed = before.first()["closed_before"] if before is not None else None
+        reached = rows.agg(F.percentile_approx(F.unix_date("day"), BELIEVED).alias("d")).first()["d"]
+        reached = None if reached is None else reached - int(lateness_days)
+        now = max((d for d in (closed, reached) if d is not None), default=None)
+
+        late = F.lit(False) if closed is None else F.unix_date("day") < closed
+        _totals(rows.where(late)).write.mode("overwrite").parquet(f"{state_dir}/late/batch={batch_id}")
+        merged = _merge(current_version(spark, table, batch_id), _totals(rows.where(~late)), ["day", "base"], SUMS)
+        done = F.lit(False) if now is None else F.unix_date("day") < now
+        merged.where(done).write.mode("overwrite").parquet(f"{state_dir}/result/batch={batch_id}")
+        _write_version(merged.where(~done), table, batch_id)
+        _write_version(spark.range(1).select(F.lit(now).cast("int").alias("closed_before")), clock, batch_id)
+
+    return _start(line_stream(spark, source_dir, files_per_batch), state_dir, on_batch, available_now)

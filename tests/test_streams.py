@@ -2,6 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from tally.functions.dates import lenient_mdy_date
+from tally.sources.ingest import ingest_trips
 from tally.plans import genres, movies, trips, videos
 from tally.streaming import incremental, windowed
 
@@ -76,14 +82,44 @@ def test_ranked_streams_equal_batch(spark, sf001, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_daily_windows_drop_only_late_lines(spark, sf001, scratch):
+def _trips(spark, folder, files):
+    """Each list of (date, trips) as one file of made-up trip lines, in order."""
+    n = 0
+    for rows in files:
+        lines = [(n + i, f"B1,{date},1,{trips}") for i, (date, trips) in enumerate(rows)]
+        n += len(lines)
+        spark.createDataFrame(lines, "line_id bigint, line string").coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_daily_trips_close_days_in_spite_of_stray_dates(spark, scratch):
+    # The 13th month reads as January of the next year and must not close the days between.
+    first = [("1/1/2015", 1)] * 300 + [("13/1/2015", 7)]
+    second = [("2/15/2015", 2)] * 200 + [("1/1/2015", 5), ("2/10/2015", 4)]
+    third = [("2/16/2015", 1), ("1/1/2015", 9), ("1/20/2015", 3), ("", 8)]
+    source = _trips(spark, f"{scratch}/in", [first, second, third])
+    _run(windowed.daily_trips_stream(spark, source, f"{scratch}/state", lateness_days=30))
+    rows = lambda df: sorted((str(r.day), r.n_lines, r.trips) for r in df.collect())
+    assert rows(spark.read.parquet(f"{scratch}/state/result")) == [("2015-01-01", 301, 305)]
+    assert rows(spark.read.parquet(f"{scratch}/state/late")) == [("2015-01-01", 1, 9)]
+    still_open = [("2015-01-20", 1, 3), ("2015-02-10", 1, 4), ("2015-02-15", 200, 400), ("2015-02-16", 1, 1), ("2016-01-01", 1, 7)]
+    assert rows(incremental.current_version(spark, f"{scratch}/state/table")) == still_open
+
+
+def test_every_dated_line_counts_once(spark, sf001, scratch):
     source, _ = _arrivals(spark, f"{sf001}/trip_lines.parquet", f"{scratch}/t", 6)
-    _run(windowed.daily_trips_stream(spark, source, f"{scratch}/ts", lateness_days=400))
-    out = spark.read.parquet(f"{scratch}/ts/result")
-    # With an allowance longer than the data's span no day closes before the end, so the
-    # closed days (none here) never exceed the batch totals.
-    assert out.count() == 0
-    _run(windowed.daily_trips_stream(spark, source, f"{scratch}/ts2", lateness_days=0))
-    closed = spark.read.parquet(f"{scratch}/ts2/result")
-    assert closed.count() > 0
-    assert closed.groupBy("day", "base").count().where("count > 1").count() == 0
+    _run(windowed.daily_trips_stream(spark, source, f"{scratch}/s", lateness_days=5))
+    parts = [spark.read.parquet(f"{scratch}/s/{name}") for name in ("result", "late")]
+    parts.append(incremental.current_version(spark, f"{scratch}/s/table"))
+    lines, trips = (sum(p.agg({c: "sum"}).first()[0] or 0 for p in parts) for c in ("n_lines", "trips"))
+    dated = ingest_trips(spark.read.parquet(f"{sf001}/trip_lines.parquet")).rows.where(
+        lenient_mdy_date(F.col("date_text")).isNotNull()
+    )
+    assert (lines, trips) == tuple(dated.agg(F.count("*"), F.sum("trips")).first())
+    assert parts[0].groupBy("day", "base").count().where("count > 1").isEmpty()
+
+
+def test_unreadable_state_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        incremental.current_version(spark, f"{scratch}/none", before=3)
+    assert incremental.current_version(spark, f"{scratch}/none", before=0) is None
