@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.sharing import small_side, stored
+from tally.llm.sharing import small_batches, small_side, stored
 from tally.llm.words import PUNCTUATION, chain, text_hashes, text_slices
 
 SIMILAR = 0.8
@@ -158,6 +158,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     searched for in all documents.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")
+    small_batches(docs.sparkSession)
     blocks = -(-items.count() // BLOCK_ITEMS)
     found = docs.sparkSession.createDataFrame([], FOUND)
     for k in range(blocks):

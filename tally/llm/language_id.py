@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.sharing import fold_of
+from tally.llm.sharing import fold_of, small_batches
 from tally.llm.words import PUNCTUATION, TextSlice, text_slices
 
 SAMPLE_TEXTS = 1_000  # labelled texts of each language that the trees are learned from, about
@@ -161,6 +161,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     are null or have no letter are ``und`` with score 0, as are all texts if nothing could be
     learned. Rows that repeat an id get a prediction each. Ties go to the first language by name.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(
         F.col("doc_id").cast("bigint"),
         F.col("text").cast("string"),

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.sharing import bucket_bits, fold_of, stored
+from tally.llm.sharing import bucket_bits, fold_of, small_batches, stored
 from tally.llm.words import TextSlice, chain, mix, text_slices
 
 FILTER_BYTES = 256 << 20
@@ -282,6 +282,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     are scored each for itself. Other columns are ignored; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    small_batches(docs.sparkSession)
     held_out = fold_of("doc_id", HELD_OUT_FOLDS) == 0
     bits = bucket_bits(docs.sparkSession)
     counts = stored(ngram_counts(docs.where(~held_out)), "ngram-counts")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tally.llm.components import components
-from tally.llm.sharing import bucket_bits, small_side, stored
+from tally.llm.sharing import bucket_bits, small_batches, small_side, stored
 from tally.llm.words import mix, shingle_sets, text_slices
 
 SIMILAR = 80  # percent
@@ -256,6 +256,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts have none and are linked with nothing. Repeated rows and ids give a row each. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     profile = stored(shingle_profile(docs), "shingle-profile")
     nodes = stored(
         profile.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")),

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.sharing import small_side, stored
+from tally.llm.sharing import small_batches, small_side, stored
 
 LEAST_PAGES = 10
 LEAST_SHARE = 0.5
@@ -195,6 +195,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     html and pages without main text give an empty text. Pages without a host share the empty
     one. Rows that repeat an id give a row each; other columns are ignored.
     """
+    small_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z]+://([^/?#]*)", 1))
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
     templates = small_side(stored(site_templates(pages), "site-templates"), 100_000)

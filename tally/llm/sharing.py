@@ -11,6 +11,18 @@ from tally.session import fresh_folder
 BROADCAST_ROWS = 1_000_000
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand whole texts to Python in batches of ``rows``, not 10,000, unless the cluster sets a number.
+
+    A batch is held by the JVM and by Python at once, so its size decides what a task needs.
+    """
+    if spark.sparkContext.getConf().get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared folder and read back.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.sharing import fold_of
+from tally.llm.sharing import fold_of, small_batches
 from tally.llm.words import PUNCTUATION, TextSlice, text_hashes, text_slices
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, FAR = range(6)
@@ -204,6 +204,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Labels of documents that ``docs`` lacks, and null ones, teach nothing. With labels of one
     kind only, the word lists and a fixed step to probabilities are used.
     """
+    small_batches(docs.sparkSession)
     labels = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))
     labels = labels.where("doc_id is not null and toxic in (0, 1)").where(fold_of("doc_id", HELD_OUT_FOLDS) != 0)
     n = labels.count()
@@ -243,6 +244,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` without the rows whose text is predicted toxic; all columns stay."""
+    small_batches(docs.sparkSession)
     types = docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.sharing import stored
+from tally.llm.sharing import small_batches, stored
 from tally.llm.words import TextSlice, mix, text_slices
 from tally.session import fresh_folder
 
@@ -155,6 +155,7 @@ def write_training_order(docs: DataFrame, out: str, ranks: bytes, key: int = 0,
     has tokens of, in order). Null and empty texts are one end token. Repeated rows are written as
     often as they occur; other columns are ignored. No rows make no shards.
     """
+    small_batches(docs.sparkSession)
     sequences = stored(token_sequences(docs, ranks, length, with_ids=False).drop("ids"), "sequences")
     parts = sequences.groupBy("part").count().orderBy("part").collect()
     first = dict(zip([p[0] for p in parts], np.cumsum([0, *(p[1] for p in parts)]).tolist()))
