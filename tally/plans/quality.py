@@ -40,34 +40,29 @@ def bad_lines(movie_lines: DataFrame, rating_lines: DataFrame, trip_lines: DataF
 def input_profile(movie_lines: DataFrame, rating_lines: DataFrame, trip_lines: DataFrame, video_lines: DataFrame) -> DataFrame:
     """Per input: lines, blank, valid, malformed and repeated lines, in one pass each.
 
-    A repeated line equals the line of a row with a smaller line_id, so their number is
-    the row count minus the number of distinct lines, found by grouping on the line.
+    Equal lines are counted first, so each distinct line is parsed once and weighs as often as it
+    occurs. A repeated line equals the line of a row with a smaller line_id: all but one of each.
     """
-    parsed = _strict_inputs(movie_lines, rating_lines, trip_lines, video_lines, False)
-    profiles = []
-    for source, p in parsed.items():
-        reason = F.col("reason")
-        counts = p.tagged.agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count(F.when(F.col("line") == "", F.lit(1))).alias("n_blank"),
-            F.count(F.when(reason.isNull(), F.lit(1))).alias("n_valid"),
-            F.count(F.when(is_rejected(reason, p.skips_blank), F.lit(1))).alias("n_malformed"),
-        )
-        repeats = (
-            p.tagged.groupBy("line")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("n_repeated"))
-        )
-        profiles.append(_side_by_side(counts, repeats, source))
+    # The parsers carry line_id along unread; here it holds the number of equal lines.
+    distinct = [
+        lines.groupBy("line").agg(F.count(F.lit(1)).alias("line_id"))
+        for lines in (movie_lines, rating_lines, trip_lines, video_lines)
+    ]
+    n, reason = F.col("line_id"), F.col("reason")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    profiles = [
+        p.tagged.agg(
+            total(n).alias("n_lines"),
+            total(F.when(F.col("line") == "", n)).alias("n_blank"),
+            total(F.when(reason.isNull(), n)).alias("n_valid"),
+            total(F.when(is_rejected(reason, p.skips_blank), n)).alias("n_malformed"),
+            total(n - 1).alias("n_repeated"),
+        ).select(F.lit(source).alias("source"), "*")
+        for source, p in _strict_inputs(*distinct, False).items()
+    ]
     return reduce(DataFrame.unionByName, profiles)
 
 
-def _side_by_side(counts: DataFrame, repeats: DataFrame, source: str) -> DataFrame:
-    """Put two one-row aggregates in one row, keyed by the source name."""
-    key = F.lit(source).alias("source")
-    return counts.select(key, "*").join(repeats.select(key, "*"), "source")
-
-
 def _profile_sql(source: str, valid_view: str, blank_is_malformed: bool) -> str:
     malformed = "n_lines - n_valid" if blank_is_malformed else "n_lines - n_blank - n_valid"
     return f"""SELECT '{source}' AS source, n_lines, n_blank, n_valid, {malformed} AS n_malformed, n_repeated FROM (
