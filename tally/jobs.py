@@ -8,12 +8,14 @@ Every function takes ``(spark, data_dir)``, reads the Parquet line tables it nee
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators.calendar import with_weekday
 from tally.operators.aggregate import count_by, sum_by
 from tally.operators.tags import explode_tags, filter_by_tag
-from tally.plans import genres, movies, quality, trips, videos
+from tally.plans import genres, movies, quality, recommendations, trips, videos
 from tally.sources.ingest import (
     ingest_movies,
     ingest_movies_loose,
@@ -26,6 +28,7 @@ from tally.sources.lines import read_line_table, table_path
 
 DEFAULT_K = 10
 DEFAULT_CATEGORY_K = 3
+FORECAST_FROM = date(2015, 6, 1)
 
 
 def _lines(spark: SparkSession, data_dir: str, relation: str) -> DataFrame:
@@ -328,3 +331,25 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     shared_root(spark)
     return predict_held_out(_lines(spark, data_dir, "ratings"))
+
+
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each movie."""
+    return recommendations.latest_ratings(_lines(spark, data_dir, "ratings"))
+
+
+def similar_movies(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """The K movies most often liked by the users who like a movie, for every movie."""
+    return recommendations.similar_movies(_lines(spark, data_dir, "ratings"), k)
+
+
+def recommend_movies(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, similar: int = DEFAULT_K) -> DataFrame:
+    """K unrated movies for every user, by votes of the movies the user likes."""
+    return recommendations.recommend_movies(
+        _lines(spark, data_dir, "movies"), _lines(spark, data_dir, "ratings"), k, similar
+    )
+
+
+def trip_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM) -> DataFrame:
+    """Trips per base and day for the four weeks from ``first_day``."""
+    return trips.trip_forecast(_lines(spark, data_dir, "trips"), first_day)

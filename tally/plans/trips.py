@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,32 @@ def save_weekday_totals_loose(totals: DataFrame, path: str) -> None:
     write_tuples(totals, ["base", "weekday", "trips", "active_vehicles"], path, "errorifexists")
 
 
+def trip_forecast(trip_lines: DataFrame, first_day: date, days: int = 28, weeks: int = 8) -> DataFrame:
+    """Expected trips of every base on each of the ``days`` from ``first_day``: base, day, trips_forecast.
+
+    Each weekday gets the base's mean over that weekday in the last ``weeks`` weeks, days without a line
+    counting as 0 and the highest and lowest week left out, so one stray line can't move it.
+    Only lines dated before ``first_day`` are used. Bases without trips in those weeks are forecast at 0.
+    """
+    if weeks < 3:
+        raise ValueError(f"weeks must be at least 3, got {weeks}")
+    start = F.lit(first_day)
+    dated = ingest_trips(trip_lines).rows.select("base", lenient_mdy_date("date_text").alias("date"), "trips")
+    past = dated.where(F.col("date") < start)
+    daily = past.groupBy("base", "date").agg(F.sum("trips").alias("trips"))
+    # Days to the same weekday in the week of first_day; null for days before the last weeks.
+    weekday = F.when(F.col("date") >= F.date_sub(start, 7 * weeks), F.pmod(F.datediff("date", start), F.lit(7)))
+    some_missing = F.when(F.count(F.lit(1)) < weeks, 0)
+    middle = F.sum("trips") - F.greatest(F.max("trips"), some_missing) - F.least(F.min("trips"), some_missing)
+    usual = daily.groupBy("base", weekday.alias("weekday")).agg((middle / (weeks - 2)).alias("usual"))
+    per_base = usual.groupBy("base").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("weekday").isNotNull(), F.struct("weekday", "usual")))).alias("usual")
+    )
+    ahead = per_base.select("base", "usual", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead"))
+    forecast = F.coalesce(F.try_element_at("usual", F.col("ahead") % 7), F.lit(0.0))
+    return ahead.select("base", F.date_add(start, F.col("ahead")).alias("day"), forecast.alias("trips_forecast"))
+
+
 def ingest_trips_or_fail(trip_lines: DataFrame) -> DataFrame:
     """Strict trip ingest that stops the job on the first malformed line.
 
