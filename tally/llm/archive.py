@@ -172,7 +172,9 @@ def capture_index(spark: SparkSession, archives: str, pages: DataFrame) -> DataF
     ``pages`` (page_id, url) is what the boundaries of the parts are chosen from.
     """
     sample = pages.select(_uri().alias("url"), _capture_time().alias("time"), F.col("page_id").cast("bigint"))
-    sample = sample.where("page_id is not null")
+    # Thinned before it is ordered, as every task sends up to a whole sample to the driver.
+    share = 2 * BOUNDARY_SAMPLE / max(pages.count(), 1)
+    sample = sample.where("page_id is not null").where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < share * (1 << 30))
     sample = sample.orderBy(F.xxhash64("page_id"), "page_id").limit(BOUNDARY_SAMPLE).collect()
     keys = sorted((url_key(r[0]), r[1], r[2]) for r in sample)
     parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(1, len(keys)))
