@@ -62,7 +62,7 @@ def _blobs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
-    """One row per hash bucket: its words and its repeated word pairs with their counts.
+    """One row per hash bucket: its words and its word pairs with their counts.
 
     Columns: bucket, words, word_counts, pairs, pair_counts (packed arrays), total (tokens),
     word_levels and pair_levels (how many have each level).
@@ -98,8 +98,6 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
             keys, counts = keys[opens], np.add.reduceat(counts, opens) if len(opens) else counts
             if kind == 0:
                 row["total"] = pa.array([int(counts.sum())], pa.int64())
-            else:
-                keys, counts = keys[counts > 1], counts[counts > 1]
             row[f"{name}s"] = pa.array([keys.tobytes()], pa.binary())
             row[f"{name}_counts"] = pa.array([counts.tobytes()], pa.binary())
             levels = np.bincount(_level(counts), minlength=len(LEVELS) + 1)

@@ -6,6 +6,8 @@ import re
 import zlib
 from collections import Counter
 
+import pytest
+
 from tally.llm import language_model
 from tally.llm.language_id import identify_languages
 from tally.llm.language_model import language_model_scores
@@ -57,6 +59,22 @@ def test_base_scores_are_exact_and_pairs_help(spark, monkeypatch):
     assert language_model_scores(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("filter_bytes", [language_model.FILTER_BYTES])
+def test_scores_use_all_counted_words_and_pairs(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(language_model, "FILTER_BYTES", filter_bytes)
+    rng = random.Random(6)
+    rows = [(i, texts(rng, "aa", 60)) for i in range(60)]
+    words = {i: [None, *t.split(), None] for i, t in rows}
+    count = Counter(w for i, own in words.items() if fold(i, 10) for w in own[1:])
+    pairs = Counter(p for i, own in words.items() if fold(i, 10) for p in zip(own, own[1:]))
+    below = sum(count.values()) + 0.1 * (len(count) + 1)
+    chance = lambda a, b: 0.1 * min(1, pairs[a, b] / max(count[a], 1)) + 0.9 * (count[b] + 0.1) / below
+    found = language_model_scores(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(found) == 60
+    off = [r.score - sum(math.log10(chance(*p)) for p in zip(words[r.doc_id], words[r.doc_id][1:])) for r in found]
+    assert sum(map(abs, off)) / 60 < 0.05 * 61  # levels are rounded counts, and the filter has chance hits
+
+
 def test_toxicity_learns_words_and_reads_clauses(spark):
     rng = random.Random(3)
     rows, labels = [], []
