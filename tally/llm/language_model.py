@@ -3,8 +3,9 @@
 Counts of words and word pairs are combined per hash bucket in Spark. A count is stored as a
 level on a logarithmic scale: a key of level L is put into the filter as (key, 1) to (key, L),
 and a reader probes for (key, 1), (key, 2) and so on until one is missing. The filter grows with
-the corpus up to ``FILTER_BYTES``; beyond that the rarest pairs and words stay out of it.
-It is broadcast, and every text is scored by interpolating pair and word probabilities.
+the corpus up to ``FILTER_BYTES``. It is broadcast, and every text is scored by interpolating pair
+and word probabilities. In a larger corpus the rarest words and pairs stay out of the filter; texts
+then ask the buckets for the levels of all keys that it doesn't hold.
 
 Beside the model's score each text gets its exact smoothed unigram score. The counts of the
 ``COMMON_WORDS`` most frequent words are broadcast for it, and occurrences of all other words
@@ -31,6 +32,7 @@ PAIR_WEIGHT = 0.1  # of a pair's relative frequency against its second word's
 ADDED = 0.1  # to every word's count
 BITS_PER_ENTRY, PROBES = 10, 4
 FLUSH = 1_000_000  # tokens that a task holds before it sends them on
+CHUNK_BITS = 10  # 1,024 neighbouring texts get the levels of their rarer keys together
 
 END = np.uint64(0x5851F42D4C957F2D)
 #: The least count of each level, about half a power of two apart.
@@ -125,10 +127,13 @@ def _least_level(amounts: np.ndarray, most: int) -> int:
 
 
 class CountFilter:
-    """Levels of word and pair keys; each hash bucket has its own segment of bits."""
+    """Levels of word and pair keys; each hash bucket has its own segment of bits.
 
-    def __init__(self, bits: int, segments: list[tuple[int, bytes]]):
-        self.shift = np.uint64(64 - bits)
+    Keys below the level ``least`` aren't in it.
+    """
+
+    def __init__(self, bits: int, segments: list[tuple[int, bytes]], least: int = 1):
+        self.shift, self.least = np.uint64(64 - bits), least
         self.begin, self.length = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.uint64)
         at = 0
         for bucket, data in segments:
@@ -154,7 +159,7 @@ class CountFilter:
         return np.packbits(bits, bitorder="little").tobytes()
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Probe for level after level until one is missing."""
+        """Probe for level after level until one is missing; 0 if the filter doesn't hold a key."""
         found, level = np.zeros(len(keys), np.int64), 1
         bucket = (keys >> self.shift).astype(np.int64)
         alive = np.flatnonzero(self.length[bucket])
@@ -166,7 +171,7 @@ class CountFilter:
                 alive = alive[bit == 1]
             found[alive] = level
             level += 1
-        return found
+        return np.where(found >= self.least, found, 0)
 
 
 def build_filter(counts: DataFrame, bits: int) -> CountFilter:
@@ -186,7 +191,55 @@ def build_filter(counts: DataFrame, bits: int) -> CountFilter:
             yield pa.record_batch({"bucket": batch.column("bucket"), "bits": pa.array(segments, pa.binary())})
 
     packed = counts.select("bucket", "words", "word_counts", "pairs", "pair_counts")
-    return CountFilter(bits, [(r[0], bytes(r[1])) for r in packed.mapInArrow(build, "bucket bigint, bits binary").collect()])
+    rows = packed.mapInArrow(build, "bucket bigint, bits binary").collect()
+    return CountFilter(bits, [(r[0], bytes(r[1])) for r in rows], least)
+
+
+def _rarer_levels(rows: DataFrame, counts: DataFrame, known: Broadcast, bits: int) -> DataFrame:
+    """(chunk, keys, levels): the keys of each chunk of texts that were counted but aren't in the filter."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, held, n = known.value[0], [], 0
+        for part in text_slices(batches):
+            words, pairs, begin = _tokens(part)
+            chunk = np.repeat(part.rows.column("uid").to_numpy() >> CHUNK_BITS, np.diff(np.append(begin, len(words))))
+            for c in np.unique(chunk).tolist():
+                keys = np.unique(np.concatenate((words[chunk == c], pairs[chunk == c])))
+                keys = keys[model.levels(keys) == 0]
+                held.append((keys, np.full(len(keys), c)))
+                n += len(keys)
+            if n >= FLUSH:
+                yield send(held)
+                held, n = [], 0
+        if n:
+            yield send(held)
+
+    def send(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, chunks = map(np.concatenate, zip(*held))
+        order = np.lexsort((chunks, keys))
+        keys, chunks = keys[order], chunks[order]
+        new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (chunks[1:] != chunks[:-1])))
+        keys, chunks = keys[new], chunks[new]
+        buckets, cuts = _by_bucket(keys, bits)
+        return pa.record_batch({"bucket": buckets, "keys": _blobs(keys, cuts), "chunks": _blobs(chunks, cuts)})
+
+    def answer(asked: pa.Table, bucket: pa.Table) -> pa.Table:
+        read = lambda table, name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        keys, chunks = read(asked, "keys", np.uint64), read(asked, "chunks", np.int64)
+        level = np.zeros(len(keys), np.uint8)
+        for kind in ("word", "pair"):
+            own = np.append(read(bucket, f"{kind}s", np.uint64), np.uint64(0))
+            at = np.searchsorted(own[:-1], keys)
+            hit = (own[at] == keys) & (at < len(own) - 1)
+            level[hit] = _level(read(bucket, f"{kind}_counts", np.int64)[at[hit]])
+        order = np.flatnonzero(level)
+        order = order[np.argsort(chunks[order], kind="stable")]
+        chunk, cuts = np.unique(chunks[order], return_index=True)
+        return pa.table({"chunk": chunk, "keys": _blobs(keys[order], cuts[1:]), "levels": _blobs(level[order], cuts[1:])})
+
+    asked = rows.select("uid", "text").mapInArrow(ask, "bucket bigint, keys binary, chunks binary").groupBy("bucket")
+    buckets = counts.select("bucket", "words", "word_counts", "pairs", "pair_counts").groupBy("bucket")
+    return asked.cogroup(buckets).applyInArrow(answer, "chunk bigint, keys binary, levels binary")
 
 
 def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -208,12 +261,23 @@ def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], np.frombuffer(b"".join(r[1] for r in rows), np.int64)[order]
 
 
-def _scored(docs: DataFrame, known: Broadcast, n_tokens: int, n_words: int, bits: int) -> DataFrame:
-    """A row per text with what is known in its task, and packed rows of rarer words for the buckets."""
+def _scored(docs: DataFrame, known: Broadcast, n_tokens: int, n_words: int, bits: int, rarer: DataFrame | None) -> DataFrame:
+    """A row per text with what is known in its task, and packed rows of rarer words for the buckets.
+
+    ``rarer`` has the levels that the filter lacks, if it lacks any.
+    """
     below = n_tokens + ADDED * (n_words + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], more: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
         model, common, common_counts = known.value
+
+        def amounts(keys: np.ndarray) -> np.ndarray:
+            level = model.levels(keys)
+            if more and len(more[0]):
+                at = np.minimum(np.searchsorted(more[0], keys), len(more[0]) - 1)
+                level = np.where((level == 0) & (more[0][at] == keys), more[1][at], level)
+            return VALUES[level]
+
         rare, n_rare = [], 0
         for part in text_slices(batches):
             words, pairs, begin = _tokens(part)
@@ -222,9 +286,9 @@ def _scored(docs: DataFrame, known: Broadcast, n_tokens: int, n_words: int, bits
             exact = common[at] == keys if len(common) else np.zeros(len(keys), bool)
             base = np.where(exact, np.log10((common_counts[at] if len(common) else 0) + ADDED) - np.log10(below), 0.0)
 
-            count = VALUES[model.levels(keys)][where]
+            count = amounts(keys)[where]
             pair_keys, pair_at = np.unique(pairs, return_inverse=True)
-            pair = VALUES[model.levels(pair_keys)][pair_at]
+            pair = amounts(pair_keys)[pair_at]
             before = np.concatenate((count[words == END][:1], count[:-1]))
             follows = np.minimum(1.0, pair / np.maximum(before, 1))
             chance = PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * (count + ADDED) / below
@@ -264,11 +328,22 @@ def _scored(docs: DataFrame, known: Broadcast, n_tokens: int, n_words: int, bits
         + [("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
         + [("bucket", pa.int64()), ("words", pa.binary()), ("uids", pa.binary())]
     )
-    return docs.mapInArrow(
-        run,
+    columns = (
         "uid bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
-        "score double, bucket bigint, words binary, uids binary",
+        "score double, bucket bigint, words binary, uids binary"
     )
+    if rarer is None:
+        return docs.mapInArrow(run, columns)
+
+    def run_chunk(texts: pa.Table, found: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(found.column("keys").to_pylist()), np.uint64)
+        levels = np.frombuffer(b"".join(found.column("levels").to_pylist()), np.uint8)
+        order = np.argsort(keys)
+        batches = run(iter(texts.to_batches()), (keys[order], levels[order]))
+        return pa.Table.from_batches([b.cast(schema) for b in batches], schema)
+
+    chunks = docs.withColumn("chunk", F.shiftright("uid", CHUNK_BITS)).groupBy("chunk")
+    return chunks.cogroup(rarer.groupBy("chunk")).applyInArrow(run_chunk, columns)
 
 
 def language_model_scores(docs: DataFrame) -> DataFrame:
@@ -289,7 +364,11 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast((build_filter(counts, bits), *_common_words(counts)))
 
     rows = docs.select(F.monotonically_increasing_id().alias("uid"), "doc_id", held_out.alias("held_out"), "text")
-    scored = stored(_scored(rows, known, n_tokens, n_words, bits), "scored-texts")
+    rarer = None
+    if known.value[0].least > 1:
+        rows = stored(rows, "numbered-texts")  # so that every step sees the same numbers
+        rarer = _rarer_levels(rows, counts, known, bits)
+    scored = stored(_scored(rows, known, n_tokens, n_words, bits, rarer), "scored-texts")
     below = n_tokens + ADDED * (n_words + 1)
 
     def finish(rare: pa.Table, bucket: pa.Table) -> pa.Table:
@@ -300,7 +379,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
         at = np.searchsorted(keys, words)
         count = np.where(np.append(keys, 0)[at] == words, count[at], 0)
         uid, where = np.unique(uids, return_inverse=True)
-        base = np.bincount(where, np.log10(count + ADDED) - np.log10(below), len(uid))
+        base = np.bincount(where, np.log10(count + ADDED) - np.log10(below), len(uid)).astype(np.float64)
         seen = np.bincount(where, count > 0, len(uid)).astype(np.int64)
         return pa.table({"uid": uid, "n_known": seen, "base_score": base})
 

@@ -59,7 +59,7 @@ def test_base_scores_are_exact_and_pairs_help(spark, monkeypatch):
     assert language_model_scores(docs.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("filter_bytes", [language_model.FILTER_BYTES])
+@pytest.mark.parametrize("filter_bytes", [language_model.FILTER_BYTES, 500])
 def test_scores_use_all_counted_words_and_pairs(spark, monkeypatch, filter_bytes):
     monkeypatch.setattr(language_model, "FILTER_BYTES", filter_bytes)
     rng = random.Random(6)
