@@ -3,7 +3,9 @@
 Every block-level element is a subtree with a hash of its tag and text. Subtrees are counted per host
 in Spark, once for each different page; one that recurs on at least half of a host's pages, and
 on LEAST_PAGES of them, belongs to the site's template and is deleted wherever it stands. What a page
-itself marks as navigation, footer, advert, form, notice or reader comment goes too.
+itself marks as navigation, footer, advert, form, notice or reader comment goes too. Inside an
+article, names such as "related" or "search" can be those of its own sections, so there only adverts and
+reader comments go by their names: they differ from page to page and don't recur.
 """
 
 from __future__ import annotations
@@ -47,17 +49,25 @@ CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-#: Class names, ids and roles of parts that aren't the page's own text.
-SIDE_PART = re.compile(
-    r"(?:(?:site|page|main|top|bottom|left|right|user|reader|post|global)[-_])?"
+_SIDE_WORD = (
     r"(?:ads?|advert|advertisement|sponsor(?:ed)?|banner|sidebar|cookies?|consent|gdpr|notice|comments?|disqus|nav|navbar|"
     r"navigation|menu|breadcrumbs?|footer|masthead|share|sharing|social|related|recommended|promo|newsletter|subscribe|"
-    r"popup|modal|login|signup|search|pagination|complementary|contentinfo)(?:[-_].*)?",
+    r"popup|modal|login|signup|search|pagination|complementary|contentinfo)"
+)
+#: Class names, ids and roles of parts outside articles that aren't the page's own text.
+SIDE_PART = re.compile(
+    r"(?:(?:site|page|main|top|bottom|left|right|user|reader|post|global)[-_])?"
+    rf"{_SIDE_WORD}(?:[-_](?:{_SIDE_WORD}|bar|box|wrapper|container|links|widget))*",
     re.I,
 )
+#: The same inside articles, after the element's tag.
+SIDE_PART_OF_ARTICLE = re.compile(
+    r"(?:div|section|ol|ul) (?:(?:user|reader|post)[-_])?(?:comments?|disqus_thread)|(?:div|ins) (?:ads?|advert|advertisement)", re.I
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
 @dataclass
@@ -88,8 +98,14 @@ def _is_side(tag: str, attributes: str, inside: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    names = (n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split())
-    return any(SIDE_PART.fullmatch(n) for n in names) or bool(_HIDDEN.search(attributes))
+    for m in _ATTRIBUTE.finditer(attributes):
+        name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and _NOT_SHOWN.search(value):
+            return True
+        if name in ("class", "id", "role") and tag not in HEADINGS:
+            if any(SIDE_PART_OF_ARTICLE.fullmatch(f"{tag} {n}") if inside else SIDE_PART.fullmatch(n) for n in value.split()):
+                return True
+    return False
 
 
 def parse_page(html: str) -> Page:

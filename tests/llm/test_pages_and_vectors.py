@@ -23,6 +23,16 @@ def test_marked_side_parts_and_broken_markup():
     assert parse_page("1 < 2 <p>text</p><!-- cut").text() == "1 < 2\n\ntext"
 
 
+def test_names_and_values_inside_articles_do_not_delete_text():
+    html = (
+        "<article><h2 id='search-trees'>Trees</h2><section id='related-work'>Work</section><div class='social-history'>Past</div>"
+        "<section id='search'>Search</section><p title='the hidden valley'>Valley</p><p hidden>no</p><p style='display: none'>no</p>"
+        "<div class='ad'>no</div></article>"
+    )
+    assert parse_page(html).text() == "Trees\n\nWork\n\nPast\n\nSearch\n\nValley"
+    assert parse_page("<div id='search-trees'>Trees</div><div class='search-box'>no</div>").text() == "Trees"
+
+
 def test_recurring_subtrees_of_a_site_are_deleted(spark):
     page = "<div>Our site - all you need</div><div><p>Story {0}</p><p>Told {0} times</p></div><div>Made by us</div>"
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(20)]
