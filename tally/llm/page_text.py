@@ -87,10 +87,11 @@ class Page:
     subtrees: list[tuple[int, int, int]]
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
-        """The blocks outside template subtrees; those of articles only, if there are any."""
+        """The blocks outside template subtrees; those of articles only, if they hold most of that text."""
         gone = {i for h, a, b in self.subtrees if h in template for i in range(a, b)}
-        only = any(self.articles)
-        return "\n\n".join(t for i, (t, a) in enumerate(zip(self.blocks, self.articles)) if i not in gone and a >= only)
+        left = [(t, a) for i, (t, a) in enumerate(zip(self.blocks, self.articles)) if i not in gone]
+        only = 2 * sum(len(t) for t, a in left if a) > sum(len(t) for t, _ in left)
+        return "\n\n".join(t for t, a in left if a >= only)
 
 
 def _is_side(tag: str, attributes: str, inside: bool) -> bool:

@@ -33,6 +33,15 @@ def test_names_and_values_inside_articles_do_not_delete_text():
     assert parse_page("<div id='search-trees'>Trees</div><div class='search-box'>no</div>").text() == "Trees"
 
 
+def test_a_teaser_in_an_article_does_not_replace_the_story(spark):
+    page = "<div><p>Story {0} is told here at some length</p></div><article>Read our {1}</article>"
+    assert parse_page(page.format(1, "paper")).text() == "Story 1 is told here at some length\n\nRead our paper"
+    long = "paper, which is printed every day and brought to your door"  # most of the text until the template is gone
+    rows = [(i, "http://a.example/", page.format(i, long)) for i in range(20)]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found[3] == "Story 3 is told here at some length"
+
+
 def test_recurring_subtrees_of_a_site_are_deleted(spark):
     page = "<div>Our site - all you need</div><div><p>Story {0}</p><p>Told {0} times</p></div><div>Made by us</div>"
     rows = [(i, "http://a.example/x", page.format(i)) for i in range(20)]
