@@ -2,9 +2,9 @@
 
 Windows of each item's length slide over the parts of a document that share a five-word
 shingle with the item; elsewhere the similarity is zero. Every window has a 64-bit SimHash of its
-words. Items are indexed by the eight bytes of their own SimHash, each also under all values one
-bit away: fingerprints that differ in at most RADIUS = 15 bits must agree in one byte up to
-one bit, so the index misses none. What it finds is verified by the exact similarity of weighted
+words. Items are indexed by the eight bytes of their own SimHash, each also under all values up to two
+bits away: fingerprints that differ in at most RADIUS = 23 bits must agree in one byte up to
+two bits, so the index misses none. What it finds is verified by the exact similarity of weighted
 shingles.
 """
 
@@ -22,11 +22,11 @@ from tally.llm.words import PUNCTUATION, chain, text_hashes, text_slices
 
 SIMILAR = 0.8
 SHINGLE = 5
-RADIUS = 15
+RADIUS = 23
 BLOCK_ITEMS = 20_000  # benchmark items that are searched for at a time
 
 FOUND = "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words int"
-_ONE_BIT = np.array([0, *(1 << i for i in range(8))], np.uint8)
+_TWO_BITS = np.array([i for i in range(256) if i.bit_count() <= 2], np.uint8)
 
 
 def _votes(words: np.ndarray) -> np.ndarray:
@@ -70,7 +70,7 @@ class ItemIndex:
         self.tables = [{} for _ in range(8)]
         for i, row in enumerate(self.prints):
             for table, value in zip(self.tables, row):
-                for near in value ^ _ONE_BIT:
+                for near in value ^ _TWO_BITS:
                     table.setdefault((int(self.length[i]), int(near)), []).append(i)
 
     def near(self, length: int, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

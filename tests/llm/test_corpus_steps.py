@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from tally.llm import training_order
-from tally.llm.decontamination import benchmark_passages, without_benchmark
+from tally.llm.decontamination import SIMILAR, ItemIndex, _fingerprints, _votes, benchmark_passages, without_benchmark
 from tally.llm.mixing import mix_sources, repeat_sources
 from tally.llm.training_order import read_training_order, slots, vocabulary, write_training_order
+from tally.llm.words import PUNCTUATION, text_hashes
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -32,6 +33,25 @@ def test_exact_and_edited_benchmark_passages(spark):
     assert without_benchmark(docs, bench.limit(0)).count() == len(rows)
 
 
+@pytest.mark.parametrize("n", [40, 60, 100])
+def test_cut_and_edited_items_are_near_by_simhash(n):
+    index = ItemIndex(list(range(300)), [words(f"i{i}x", n) for i in range(300)])
+    similar = found = 0
+    for i in range(300):
+        own, _ = text_hashes([words(f"i{i}x", n)], PUNCTUATION)
+        other, _ = text_hashes([words(f"o{i}x", n)], PUNCTUATION)
+        most = int((n - 4) * (1 - SIMILAR))
+        cut = np.concatenate((own[: n - most], other[:most]))
+        edited = own.copy()
+        edited[:: n // (most // 5 + 1) + 1][: most // 5] = other[: most // 5]
+        for window in (cut, edited):
+            if index.similarity(i, window) >= SIMILAR:
+                prints = _fingerprints(_votes(window).sum(0)[None])
+                similar += 1
+                found += any(item == i for item, _ in index.near(n, prints))
+    assert similar >= 300 and found >= 0.99 * similar
+
+
 def test_mixing_reads_all_and_repeats_small_sources(spark):
     rows = [(i, words("w", 10), "large") for i in range(4000)] + [(i, words("w", 10), "small") for i in range(4000, 4500)]
     rows += [(9000, None, None), (9001, "", ""), (9002, words("w", 10), None)]
