@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tally.plans.genres import genre_counts, genre_counts_loose, save_genre_counts, save_genre_counts_loose
 from tally.plans.trips import save_weekday_totals, weekday_totals
-from tally.plans.videos import category_stats, save_top_rated_categories, top_rated_categories
+from tally.plans.videos import save_top_rated_categories, top_rated_categories
 from tally.sinks.text import write_key_value
 from tally.sources.ingest import ingest_movies, ingest_ratings, ingest_videos
 from tally.sources.lines import read_lines, read_movie_dir
@@ -29,7 +29,7 @@ def categories_written(spark: SparkSession, video_lines: DataFrame, path: str) -
 
     K is the number of categories, so the ranking keeps them all.
     """
-    n_categories = category_stats(ingest_videos(video_lines).rows).count()
+    n_categories = ingest_videos(video_lines).rows.select("category").distinct().count()
     ranked = top_rated_categories(video_lines, max(int(n_categories), 1)).rows
     save_top_rated_categories(ranked, path)
     return read_lines(spark, path)

@@ -5,60 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.numbers import SUM_TYPE, half_up_text
-from tally.operators.rank import check_k, top_k
+from tally.operators.exact_mean import sum_written, top_means
+from tally.operators.rank import check_k
 from tally.plans.common import Report, labelled_rejects
 from tally.sinks.text import write_spaced
 from tally.sources.ingest import ingest_videos
 from tally.plans.sql_parts import VIDEOS_CTE, half_up, with_ctes
 
 
-def category_stats(videos: DataFrame) -> DataFrame:
-    """Per category: row count, double and exact decimal rate sums, and zero rates.
+def category_sums(videos: DataFrame) -> DataFrame:
+    """Exact rate sums of each category, from rows with ``rate`` and ``rate_text``; see ``sum_written``."""
+    return sum_written(videos, "category", "rate_text", "rate")
 
-    ``n_exact`` counts the rates that the exact sum holds: all but infinite ones and those
-    of more than 20 digits before the point.
-    """
-    exact = F.col("rate").try_cast(SUM_TYPE)
-    return videos.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(exact).alias("n_exact"),
-        F.sum("rate").alias("rate_sum"),
-        F.coalesce(F.sum(exact), F.lit(0).cast(SUM_TYPE)).alias("rate_sum_exact"),
-        F.count(F.when(F.col("rate") == 0, F.lit(1))).alias("n_zero"),
-    )
-
-
-STATS = ["n", "n_exact", "rate_sum", "rate_sum_exact", "n_zero"]
 
-
-def rank_categories(stats: DataFrame, k: int) -> DataFrame:
-    """The K best of a ``category_stats`` table: category, avg_rating and rank.
-
-    The mean is exact where the exact sum holds every rate. Else it is that of the doubles,
-    'Infinity' included, and ranks by its size.
-    """
-    exact = F.col("n_exact") == F.col("n")
-    rough = F.col("rate_sum") / F.col("n")
-    mean = F.when(exact, F.col("rate_sum_exact").cast("decimal(30,10)") / F.col("n").cast("decimal(20,0)"))
-    stats = stats.withColumns({"mean": mean, "rough": F.when(exact, mean.cast("double")).otherwise(rough)})
-    # Doubles settle the order between categories; exact means settle it where doubles can't tell.
-    stats = stats.withColumn("score", F.struct("rough", "mean"))
-    best = top_k(stats, "score", k, "category")
-    text = F.when(exact, half_up_text(F.col("rate_sum_exact"), F.col("n"), 4)).otherwise(F.format_string("%.4f", rough))
-    return best.select("category", text.alias("avg_rating"), "rank")
+def rank_categories(sums: DataFrame, k: int) -> DataFrame:
+    """The K best of a ``category_sums`` table: category, avg_rating and rank."""
+    return top_means(sums, "category", k, "avg_rating")
 
 
 def top_rated_categories(video_lines: DataFrame, k: int) -> Report:
     """The K categories with the highest mean rate, ties to the smaller category.
 
-    Rates are summed as exact decimals (a rate read from text with up to ten decimals
-    converts exactly), so ranking and the four-decimal half-up text use the exact mean.
-    Rows carry ``rank`` for writing in report order.
+    Rates count as they are written, with all their digits, so ranking and the four-decimal half-up text
+    use the exact mean. Rows carry ``rank`` for writing in report order.
     """
     check_k(k)
-    videos = ingest_videos(video_lines)
-    out = rank_categories(category_stats(videos.rows), k)
+    videos = ingest_videos(video_lines, with_text=True)
+    out = rank_categories(category_sums(videos.rows), k)
     return Report(out, labelled_rejects(video_lines=videos))
 
 
@@ -69,7 +42,9 @@ def save_top_rated_categories(ranked: DataFrame, path: str) -> None:
 
 def category_counts(video_lines: DataFrame) -> DataFrame:
     """Per category: valid lines, rate sum and lines with rate 0."""
-    return category_stats(ingest_videos(video_lines).rows).select("category", "n", "rate_sum", "n_zero")
+    return ingest_videos(video_lines).rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rate").alias("rate_sum"), F.count_if(F.col("rate") == 0).alias("n_zero")
+    )
 
 
 def approx_category_median(video_lines: DataFrame, accuracy: int = 10000) -> DataFrame:

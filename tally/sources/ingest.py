@@ -218,13 +218,13 @@ def ingest_trips_loose(lines: DataFrame) -> Parsed:
     return _trips(lines, fields_keep_inner(F.col("line"), TRIP_DELIMITER), strict=False)
 
 
-def ingest_videos(lines: DataFrame) -> Parsed:
+def ingest_videos(lines: DataFrame, with_text: bool = False) -> Parsed:
     """Variable-width video lines to ``line_id, category, rate``.
 
     Split on '|' and drop empty fields. Valid: 4 to 10 fields remain and the last one,
     trimmed, is a decimal number. ``category`` is the 4th remaining field trimmed of
     U+0000 to U+0020 (case and inner spaces kept); ``rate`` is the last field as a
-    double. Blank lines are malformed.
+    double, and ``rate_text``, only with ``with_text``, as it is written. Blank lines are malformed.
     """
     f = fields_nonempty(F.col("line"), LIST_DELIMITER)
     parsed = _split_once(lines, f)
@@ -241,5 +241,9 @@ def ingest_videos(lines: DataFrame) -> Parsed:
         ).alias("reason"),
         trim_c0(field(parts, 4)).alias("category"),
         rate.try_cast("double").alias("rate"),
+        rate.alias("rate_text"),
     )
-    return _split(tagged, ["line_id", "category", "rate"], skip_blank=False)
+    columns = ["line_id", "category", "rate"]
+    if with_text:
+        columns.append("rate_text")
+    return _split(tagged, columns, skip_blank=False)

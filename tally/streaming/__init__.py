@@ -1,7 +1,10 @@
 """Incremental (Structured Streaming) versions of the reports."""
 
 from tally.streaming.incremental import (
-    current_version,
+    current_genre_counts,
+    current_movie_rating_stats,
+    current_ranking,
+    current_weekday_totals,
     genre_counts_stream,
     line_stream,
     movie_rating_stats_stream,
@@ -9,10 +12,13 @@ from tally.streaming.incremental import (
     top_rated_movies_stream,
     weekday_totals_stream,
 )
-from tally.streaming.windowed import daily_trips_stream
+from tally.streaming.windowed import daily_trips_stream, open_days
 
 __all__ = [
-    "current_version",
+    "current_genre_counts",
+    "current_movie_rating_stats",
+    "current_ranking",
+    "current_weekday_totals",
     "genre_counts_stream",
     "line_stream",
     "movie_rating_stats_stream",
@@ -20,4 +26,5 @@ __all__ = [
     "top_rated_movies_stream",
     "weekday_totals_stream",
     "daily_trips_stream",
+    "open_days",
 ]

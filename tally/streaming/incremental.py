@@ -2,17 +2,15 @@
 
 Each job reads a folder of Parquet line files (``line_id, line``) as a stream. Every
 micro-batch is parsed with the batch ingest rules; its malformed lines go to a
-quarantine folder and its partial aggregate is merged into the stored result table.
+quarantine folder and its partial aggregate is added to the stored table.
 
 Exactly-once comes from the stream's checkpoint (which files form batch N is logged
-before N runs) and from idempotent writes: batch N writes version N of the result
-table, computed from version N - 1 plus the batch, and its
-quarantine part ``batch=N``. A batch that is re-run after a failure rewrites the same
-version from the same inputs. Readers take the newest version.
-
-Layout under ``state_dir``: ``progress`` (stream checkpoint), ``table`` (versions of
-the merged table), ``result`` (versions of a ranked result, where there is one) and
-``quarantine``.
+before N runs) and from idempotent writes: a batch that is re-run after a failure writes
+the same parts from the same inputs (see ``tables``), and its quarantine part ``batch=N``.
+
+Layout under ``state_dir``: ``progress`` (stream checkpoint), ``table`` (the sums),
+``result`` (a ranked result, where there is one) and ``quarantine``. For every ``..._stream``
+the function ``current_...`` returns the report as of the newest batch.
 """
 
 from __future__ import annotations
@@ -28,12 +26,13 @@ from tally.operators.tags import explode_tags
 from tally.plans.common import exact_mean
 from tally.plans.movies import DEFAULT_TAG, tagged_movies
 from tally.plans.trips import MEASURES
-from tally.plans.videos import STATS, category_stats, rank_categories
+from tally.plans.videos import category_sums, rank_categories
 from tally.operators.calendar import with_weekday
 from tally.operators.aggregate import sum_by
 from tally.operators.rank import check_k, top_k
 from tally.functions.numbers import half_up_text
 from tally.sources.ingest import Parsed, ingest_movies, ingest_ratings, ingest_trips, ingest_videos
+from tally.streaming.tables import ReplacedTable, SummedTable
 
 LINE_SCHEMA = "line_id bigint, line string"
 
@@ -47,38 +46,10 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     )
 
 
-def current_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a versioned table, or the one that batch ``before`` builds on.
-
-    Batches are numbered without gaps, so batch 0 builds on nothing and every other one on
-    the version before it. A version that is missing or can't be read is an error: to start
-    again from nothing would lose what was counted.
-    """
-    if before is not None:
-        return spark.read.parquet(f"{root}/version={before - 1}") if before else None
-    versions = spark.read.parquet(root)
-    newest = versions.agg(F.max("version").alias("v")).first()["v"]
-    if newest is None:
-        return None
-    return versions.where(F.col("version") == newest).drop("version")
-
-
-def _write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/version={version}")
-
-
 def _quarantine(parsed: Parsed, root: str, batch_id: int) -> None:
     parsed.rejects.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
-def _merge(previous: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str], maxes: tuple[str, ...] = ()) -> DataFrame:
-    """Add a batch's partial aggregate to the previous table, key by key."""
-    if previous is None:
-        return delta
-    aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
-    return previous.unionByName(delta).groupBy(*keys).agg(*aggs)
-
-
 def _start(
     stream: DataFrame,
     state_dir: str,
@@ -97,18 +68,50 @@ def _start(
     return writer.start()
 
 
+def _genre_table(state_dir: str) -> SummedTable:
+    return SummedTable(f"{state_dir}/table", ["genre"], ["n"])
+
+
+def _weekday_table(state_dir: str) -> SummedTable:
+    return SummedTable(f"{state_dir}/table", ["base", "weekday"], list(MEASURES))
+
+
+def _movie_stats_table(state_dir: str) -> SummedTable:
+    return SummedTable(f"{state_dir}/table", ["movie_id"], ["n_ratings", "sum_rating"], ["last_line_id"])
+
+
+def current_genre_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """genre and n over all lines that ``genre_counts_stream`` has read."""
+    return _genre_table(state_dir).read(spark)
+
+
+def current_weekday_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """base, weekday, trips and active_vehicles over all lines that ``weekday_totals_stream`` has read."""
+    return _weekday_table(state_dir).read(spark).select("base", "weekday", "trips", "active_vehicles")
+
+
+def current_movie_rating_stats(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Count, sum, mean and last line id for each movie that ``movie_rating_stats_stream`` has seen."""
+    mean = (F.col("sum_rating") / F.col("n_ratings")).cast("double").alias("mean")
+    return _movie_stats_table(state_dir).read(spark).select("movie_id", "n_ratings", "sum_rating", mean, "last_line_id")
+
+
+def current_ranking(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest ranking of ``top_rated_categories_stream`` or ``top_rated_movies_stream``."""
+    return ReplacedTable(f"{state_dir}/result").read(spark)
+
+
 def genre_counts_stream(
     spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the strict genre report current; the table equals genre_counts over all lines read."""
-    table = f"{state_dir}/table"
+    table = _genre_table(state_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest_movies(batch, integer_id=True)
         _quarantine(parsed, f"{state_dir}/quarantine", batch_id)
         delta = count_by(explode_tags(parsed.rows.select("genres"), pos=None), ["genre"])
-        merged = _merge(current_version(spark, table, batch_id), delta, ["genre"], ["n"])
-        _write_version(merged, table, batch_id)
+        table.add(delta, batch_id)
 
     return _start(line_stream(spark, source_dir, files_per_batch), state_dir, on_batch, available_now)
 
@@ -117,15 +120,13 @@ def weekday_totals_stream(
     spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Keep trips and vehicles per (base, weekday) current; late lines still count."""
-    table = f"{state_dir}/table"
+    table = _weekday_table(state_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest_trips(batch)
         _quarantine(parsed, f"{state_dir}/quarantine", batch_id)
         labelled = with_weekday(parsed.rows.select("base", "date_text", "trips", "active_vehicles"))
-        delta = sum_by(labelled, ["base", "weekday"], MEASURES)
-        merged = _merge(current_version(spark, table, batch_id), delta, ["base", "weekday"], list(MEASURES))
-        _write_version(merged, table, batch_id)
+        table.add(sum_by(labelled, ["base", "weekday"], MEASURES), batch_id)
 
     return _start(line_stream(spark, source_dir, files_per_batch), state_dir, on_batch, available_now)
 
@@ -138,7 +139,7 @@ def movie_rating_stats_stream(
     A batch is combined per movie id before the merge, so a movie holding a large share
     of the lines adds one row per task, not one per line.
     """
-    table = f"{state_dir}/table"
+    table = _movie_stats_table(state_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest_ratings(batch)
@@ -148,18 +149,7 @@ def movie_rating_stats_stream(
             F.sum(F.col("rating").cast("bigint")).alias("sum_rating"),
             F.max("line_id").alias("last_line_id"),
         )
-        previous = current_version(spark, table, batch_id)
-        if previous is not None:
-            previous = previous.drop("mean")
-        merged = _merge(previous, delta, ["movie_id"], ["n_ratings", "sum_rating"], ("last_line_id",))
-        merged = merged.select(
-            "movie_id",
-            "n_ratings",
-            "sum_rating",
-            (F.col("sum_rating") / F.col("n_ratings")).cast("double").alias("mean"),
-            "last_line_id",
-        )
-        _write_version(merged, table, batch_id)
+        table.add(delta, batch_id)
 
     return _start(line_stream(spark, source_dir, files_per_batch), state_dir, on_batch, available_now)
 
@@ -169,19 +159,18 @@ def top_rated_categories_stream(
 ) -> StreamingQuery:
     """Keep the top-K category ranking of all video lines read so far.
 
-    Per-category counts and exact rate sums are merged into ``table``; after each batch
-    the ranking is recomputed from them and written as a new version of ``result``.
+    Exact rate sums are added to ``table``; after each batch the ranking is made from them
+    and replaces the last ``result``.
     """
     check_k(k)
-    table = f"{state_dir}/table"
-    result = f"{state_dir}/result"
+    table = SummedTable(f"{state_dir}/table", ["category", "place"], ["n", "total"])
+    result = ReplacedTable(f"{state_dir}/result")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest_videos(batch)
+        parsed = ingest_videos(batch, with_text=True)
         _quarantine(parsed, f"{state_dir}/quarantine", batch_id)
-        merged = _merge(current_version(spark, table, batch_id), category_stats(parsed.rows), ["category"], STATS)
-        _write_version(merged, table, batch_id)
-        _write_version(rank_categories(spark.read.parquet(f"{table}/version={batch_id}"), k), result, batch_id)
+        table.add(category_sums(parsed.rows), batch_id)
+        result.write(rank_categories(table.read(spark, batch_id), k), batch_id)
 
     return _start(line_stream(spark, source_dir, files_per_batch), state_dir, on_batch, available_now)
 
@@ -199,12 +188,12 @@ def top_rated_movies_stream(
     """Keep the top-K tagged movies current while rating lines arrive.
 
     ``movie_lines`` is read whole. Per-movie rating counts and sums of the tagged ids are
-    merged into ``table``; after each batch the ranking (unrated movies last, 'NaN')
-    is recomputed and written as a new version of ``result``.
+    added to ``table``; after each batch the ranking (unrated movies last, 'NaN')
+    is made from them and replaces the last ``result``.
     """
     check_k(k)
-    table = f"{state_dir}/table"
-    result = f"{state_dir}/result"
+    table = SummedTable(f"{state_dir}/table", ["movie_id"], ["n_ratings", "sum_rating"])
+    result = ReplacedTable(f"{state_dir}/result")
     stored = f"{state_dir}/movies"
     tagged_movies(ingest_movies(movie_lines).rows, tag).write.mode("overwrite").parquet(stored)
     movies = spark.read.parquet(stored)
@@ -217,12 +206,10 @@ def top_rated_movies_stream(
             .groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum(F.col("rating").cast("bigint")).alias("sum_rating"))
         )
-        merged = _merge(current_version(spark, table, batch_id), delta, ["movie_id"], ["n_ratings", "sum_rating"])
-        _write_version(merged, table, batch_id)
-        stats = spark.read.parquet(f"{table}/version={batch_id}")
-        scored = movies.join(stats, "movie_id", "left").withColumn("mean", exact_mean("sum_rating", "n_ratings"))
+        table.add(delta, batch_id)
+        scored = movies.join(table.read(spark, batch_id), "movie_id", "left").withColumn("mean", exact_mean("sum_rating", "n_ratings"))
         best = top_k(scored, "mean", k, "movie_id")
         text = F.coalesce(half_up_text(F.col("sum_rating"), F.col("n_ratings"), 1), F.lit("NaN"))
-        _write_version(best.select("movie_id", "title", text.alias("avg_rating"), "rank"), result, batch_id)
+        result.write(best.select("movie_id", "title", text.alias("avg_rating"), "rank"), batch_id)
 
     return _start(line_stream(spark, source_dir, files_per_batch), state_dir, on_batch, available_now)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.functions.dates import lenient_mdy_date
 from tally.sources.ingest import ingest_trips
-from tally.streaming.incremental import _merge, _start, _write_version, current_version, line_stream
+from tally.streaming.incremental import _start, line_stream
+from tally.streaming.tables import ReplacedTable, SummedTable
 
 DEFAULT_LATENESS_DAYS = 30
 #: The share of a batch's lines whose dates are believed when the clock moves on.
@@ -16,6 +17,20 @@ BELIEVED = 0.99
 SUMS = ["n_lines", "trips", "active_vehicles"]
 
 
+def _tables(state_dir: str) -> tuple[SummedTable, ReplacedTable]:
+    return SummedTable(f"{state_dir}/table", ["day", "base"], SUMS), ReplacedTable(f"{state_dir}/clock")
+
+
+def _not_before(day: int | None) -> Column:
+    return F.lit(True) if day is None else F.unix_date("day") >= day
+
+
+def open_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Totals so far of the days that ``daily_trips_stream`` hasn't closed."""
+    table, clock = _tables(state_dir)
+    return table.read(spark).where(_not_before(clock.read(spark).first()["closed_before"]))
+
+
 def _totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day", "base").agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -37,27 +52,26 @@ def daily_trips_stream(
     After each batch the clock moves to the date that 99% of the batch's lines don't exceed, less
     ``lateness_days``, if that is later. Days before it are closed. A few lines with stray
     future dates, such as a 13th month, thus close nothing. Tables under ``state_dir``:
-    ``result`` (closed days), ``table`` (versions of the open days), ``late`` (totals of lines
-    for days that were closed already) and ``clock``. Every line with a readable date counts in
-    exactly one of the first three.
+    ``result`` (closed days), ``table`` (sums of each day, read by ``open_days``), ``late`` (totals of
+    lines for days that were closed already) and ``clock``. Every line with a readable date
+    counts in exactly one of closed, open and late days.
     """
-    table, clock = f"{state_dir}/table", f"{state_dir}/clock"
+    table, clock = _tables(state_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         day = lenient_mdy_date(F.col("date_text")).cast("date")
         rows = ingest_trips(batch).rows.withColumn("day", day).where(F.col("day").isNotNull())
-        before = current_version(spark, clock, batch_id)
-        closed = before.first()["closed_before"] if before is not None else None
+        closed = clock.read(spark, batch_id - 1).first()["closed_before"] if batch_id else None
         reached = rows.agg(F.percentile_approx(F.unix_date("day"), BELIEVED).alias("d")).first()["d"]
         reached = None if reached is None else reached - int(lateness_days)
         now = max((d for d in (closed, reached) if d is not None), default=None)
 
-        late = F.lit(False) if closed is None else F.unix_date("day") < closed
-        _totals(rows.where(late)).write.mode("overwrite").parquet(f"{state_dir}/late/batch={batch_id}")
-        merged = _merge(current_version(spark, table, batch_id), _totals(rows.where(~late)), ["day", "base"], SUMS)
+        still_open = _not_before(closed)
+        _totals(rows.where(~still_open)).write.mode("overwrite").parquet(f"{state_dir}/late/batch={batch_id}")
+        table.add(_totals(rows.where(still_open)), batch_id, keep=still_open)
         done = F.lit(False) if now is None else F.unix_date("day") < now
-        merged.where(done).write.mode("overwrite").parquet(f"{state_dir}/result/batch={batch_id}")
-        _write_version(merged.where(~done), table, batch_id)
-        _write_version(spark.range(1).select(F.lit(now).cast("int").alias("closed_before")), clock, batch_id)
+        closing = table.read(spark, batch_id).where(still_open & done)
+        closing.write.mode("overwrite").parquet(f"{state_dir}/result/batch={batch_id}")
+        clock.write(spark.range(1).select(F.lit(now).cast("int").alias("closed_before")), batch_id)
 
     return _start(line_stream(spark, source_dir, files_per_batch), state_dir, on_batch, available_now)

@@ -31,7 +31,7 @@ def test_large_rates_neither_stop_nor_skew_the_ranking(spark, scratch):
     assert [r.avg_rating for r in rows] == ["Infinity", "1" + "0" * 25 + ".0000", "2.0617"]
     lines.write.parquet(f"{scratch}/in")
     incremental.top_rated_categories_stream(spark, f"{scratch}/in", f"{scratch}/state", 3).awaitTermination()
-    streamed = incremental.current_version(spark, f"{scratch}/state/result").orderBy("rank").collect()
+    streamed = incremental.current_ranking(spark, f"{scratch}/state").orderBy("rank").collect()
     assert [(r.category, r.avg_rating) for r in streamed] == [(r.category, r.avg_rating) for r in rows]
 
 

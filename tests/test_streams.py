@@ -10,6 +10,7 @@ from tally.functions.dates import lenient_mdy_date
 from tally.sources.ingest import ingest_trips
 from tally.plans import genres, movies, trips, videos
 from tally.streaming import incremental, windowed
+from tally.streaming.tables import ReplacedTable, SummedTable, parts_after
 
 
 def _arrivals(spark, table, folder, n):
@@ -36,7 +37,7 @@ def test_genre_counts_stream_restart(spark, sf001, scratch):
             # stop and restart the job after every second file
             _run(incremental.genre_counts_stream(spark, source, state))
     _run(incremental.genre_counts_stream(spark, source, state))
-    got = sorted(map(tuple, incremental.current_version(spark, f"{state}/table").select("genre", "n").collect()))
+    got = sorted(map(tuple, incremental.current_genre_counts(spark, state).collect()))
     lines = spark.read.parquet(f"{sf001}/movie_lines.parquet")
     want = sorted(map(tuple, genres.genre_counts(lines).rows.collect()))
     assert got == want
@@ -45,14 +46,14 @@ def test_genre_counts_stream_restart(spark, sf001, scratch):
 
 
 def test_weekday_and_movie_stats_streams(spark, sf001, scratch):
-    for table, start, batch in [
-        ("trip_lines", incremental.weekday_totals_stream, lambda df: trips.weekday_totals(df).rows),
-        ("rating_lines", incremental.movie_rating_stats_stream, None),
+    for table, start, current, batch in [
+        ("trip_lines", incremental.weekday_totals_stream, incremental.current_weekday_totals, lambda df: trips.weekday_totals(df).rows),
+        ("rating_lines", incremental.movie_rating_stats_stream, incremental.current_movie_rating_stats, None),
     ]:
         staging, _ = _arrivals(spark, f"{sf001}/{table}.parquet", f"{scratch}/{table}", 3)
         state = f"{scratch}/{table}-state"
         _run(start(spark, staging, state))
-        got = incremental.current_version(spark, f"{state}/table")
+        got = current(spark, state)
         lines = spark.read.parquet(f"{sf001}/{table}.parquet")
         if batch is not None:
             want = batch(lines)
@@ -69,14 +70,14 @@ def test_weekday_and_movie_stats_streams(spark, sf001, scratch):
 def test_ranked_streams_equal_batch(spark, sf001, scratch):
     videos_src, _ = _arrivals(spark, f"{sf001}/video_lines.parquet", f"{scratch}/v", 3)
     _run(incremental.top_rated_categories_stream(spark, videos_src, f"{scratch}/vs", 3))
-    got = incremental.current_version(spark, f"{scratch}/vs/result").select("category", "avg_rating")
+    got = incremental.current_ranking(spark, f"{scratch}/vs").select("category", "avg_rating")
     want = videos.top_rated_categories(spark.read.parquet(f"{sf001}/video_lines.parquet"), 3).rows
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("category", "avg_rating").collect()))
 
     movie_lines = spark.read.parquet(f"{sf001}/movie_lines.parquet").select("line_id", "line")
     ratings_src, _ = _arrivals(spark, f"{sf001}/rating_lines.parquet", f"{scratch}/r", 3)
     _run(incremental.top_rated_movies_stream(spark, movie_lines, ratings_src, f"{scratch}/rs", 10))
-    got = incremental.current_version(spark, f"{scratch}/rs/result").select("movie_id", "title", "avg_rating")
+    got = incremental.current_ranking(spark, f"{scratch}/rs").select("movie_id", "title", "avg_rating")
     rating_lines = spark.read.parquet(f"{sf001}/rating_lines.parquet")
     want = movies.top_rated_movies(movie_lines, rating_lines, 10).rows.select("movie_id", "title", "avg_rating")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -103,14 +104,14 @@ def test_daily_trips_close_days_in_spite_of_stray_dates(spark, scratch):
     assert rows(spark.read.parquet(f"{scratch}/state/result")) == [("2015-01-01", 301, 305)]
     assert rows(spark.read.parquet(f"{scratch}/state/late")) == [("2015-01-01", 1, 9)]
     still_open = [("2015-01-20", 1, 3), ("2015-02-10", 1, 4), ("2015-02-15", 200, 400), ("2015-02-16", 1, 1), ("2016-01-01", 1, 7)]
-    assert rows(incremental.current_version(spark, f"{scratch}/state/table")) == still_open
+    assert rows(windowed.open_days(spark, f"{scratch}/state")) == still_open
 
 
 def test_every_dated_line_counts_once(spark, sf001, scratch):
     source, _ = _arrivals(spark, f"{sf001}/trip_lines.parquet", f"{scratch}/t", 6)
     _run(windowed.daily_trips_stream(spark, source, f"{scratch}/s", lateness_days=5))
     parts = [spark.read.parquet(f"{scratch}/s/{name}") for name in ("result", "late")]
-    parts.append(incremental.current_version(spark, f"{scratch}/s/table"))
+    parts.append(windowed.open_days(spark, f"{scratch}/s"))
     lines, trips = (sum(p.agg({c: "sum"}).first()[0] or 0 for p in parts) for c in ("n_lines", "trips"))
     dated = ingest_trips(spark.read.parquet(f"{sf001}/trip_lines.parquet")).rows.where(
         lenient_mdy_date(F.col("date_text")).isNotNull()
@@ -120,6 +121,36 @@ def test_every_dated_line_counts_once(spark, sf001, scratch):
 
 
 def test_unreadable_state_is_an_error(spark, scratch):
+    table = SummedTable(f"{scratch}/none", ["k"], ["n"])
     with pytest.raises(AnalysisException):
-        incremental.current_version(spark, f"{scratch}/none", before=3)
-    assert incremental.current_version(spark, f"{scratch}/none", before=0) is None
+        table.read(spark)
+    with pytest.raises(AnalysisException):  # batch 1 builds on batch 0
+        table.add(spark.createDataFrame([("a", 1)], "k string, n bigint"), 1)
+
+
+def test_parts_cover_all_batches_once():
+    for batch in range(70):
+        parts = parts_after(batch)
+        assert sorted(n for first, last in parts for n in range(first, last + 1)) == list(range(batch + 1))
+        assert len(parts) <= (batch + 1).bit_length()
+
+
+def test_twenty_batches_write_little_and_keep_few_parts(spark, scratch):
+    table, result = SummedTable(f"{scratch}/t", ["k"], ["n"], ["last"]), ReplacedTable(f"{scratch}/r")
+    batch = lambda i: spark.createDataFrame([(f"own{i}", 1, i), ("all", 2, i)], "k string, n bigint, last bigint").coalesce(1)
+    written = 0
+    for i in range(20):
+        for _ in range(1 + i % 2):  # every second batch runs twice, as after a failure
+            table.add(batch(i), i)
+            result.write(batch(i), i)
+        first, last = parts_after(i)[0]
+        written += spark.read.parquet(f"{scratch}/t/batches={first}-{last}").count()
+        assert len(os.listdir(f"{scratch}/t")) <= 8 and len(os.listdir(f"{scratch}/r")) <= 2
+    assert written < 80  # the whole table each time would be 230 rows
+    assert sorted(map(tuple, table.read(spark).collect())) == sorted([("all", 40, 19)] + [(f"own{i}", 1, i) for i in range(20)])
+    assert result.read(spark).count() == 2
+    # A new run goes on where the last one stopped and leaves its files alone.
+    again, before = SummedTable(table.root, ["k"], ["n"], ["last"]), set(os.listdir(table.root))
+    for i in range(20, 24):
+        again.add(batch(i), i)
+    assert before <= set(os.listdir(table.root)) and again.read(spark).where("k = 'all'").first()["n"] == 48
