@@ -11,16 +11,20 @@ from tally.session import fresh_folder
 BROADCAST_ROWS = 1_000_000
 
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
-def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
-    """Hand whole texts to Python in batches of ``rows``, not 10,000, unless the cluster sets a number.
+def small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python in batches of 1,000 rows and 8 MB at most, unless the cluster sets a size.
 
     A batch is held by the JVM and by Python at once, so its size decides what a task needs.
     """
-    if spark.sparkContext.getConf().get(BATCH_ROWS, None) is None:
-        spark.conf.set(BATCH_ROWS, str(rows))
+    for name, size in SMALL_BATCHES.items():
+        if spark.sparkContext.getConf().get(name, None) is None:
+            spark.conf.set(name, size)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
