@@ -1,15 +1,17 @@
 """Benchmark search, source mixing and training order on small made-up documents."""
 
 import os
+import random
+import time
 
 import numpy as np
 import pytest
 
 from tally.llm import training_order
-from tally.llm.decontamination import SIMILAR, ItemIndex, _fingerprints, _votes, benchmark_passages, without_benchmark
+from tally.llm.decontamination import RADIUS, SIMILAR, ItemIndex, _fingerprints, _votes, benchmark_passages, without_benchmark
 from tally.llm.mixing import mix_sources, repeat_sources
 from tally.llm.training_order import read_training_order, slots, vocabulary, write_training_order
-from tally.llm.words import PUNCTUATION, text_hashes
+from tally.llm.words import PUNCTUATION, chain, text_hashes
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -48,10 +50,53 @@ def test_cut_and_edited_items_are_near_by_simhash(n):
             if index.similarity(i, window) >= SIMILAR:
                 prints = _fingerprints(_votes(window).sum(0)[None])
                 similar += 1
-                found += any(item == i for item, _ in index.near(n, prints))
+                found += i in index.near(n, prints) and np.bitwise_count(prints ^ index.prints[i]).sum() <= RADIUS
     assert similar >= 300 and found >= 0.99 * similar
 
 
+def best_windows(index, text):
+    """Every item's most similar window of a text, by comparing all of them."""
+    words, _ = text_hashes([text], PUNCTUATION)
+    found = {}
+    for item, length in enumerate(index.length.tolist()):
+        size = min(length, len(words))
+        best = max((index.similarity(item, words[s : s + size]), -s) for s in range(len(words) - size + 1))
+        if best[0] >= SIMILAR:
+            found[index.ids[item]] = (round(best[0], 9), -best[1])
+    return found
+
+
+def test_search_finds_all_windows_that_a_full_comparison_finds(spark):
+    rng = random.Random(6)
+    prose = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
+    task = "choose the right answer to this question".split()  # made up; all items share it
+    items = [(i, " ".join(task + prose(rng.randrange(3, 50)))) for i in range(40)] + [(90, "a b a b a b a b a b a b"), (91, "two words")]
+    rows = []
+    for i in range(160):
+        own = rng.choice(items)[1].split()
+        for _ in range(rng.randrange(4)):
+            own[rng.randrange(len(own))] = "new"
+        rows.append((i, " ".join(prose(rng.randrange(40)) + own[rng.randrange(4) :] + task * rng.randrange(3) + prose(9))))
+    rows += [(200, "a b " * 30), (201, "b a b a b"), (202, items[0][1]), (202, items[0][1])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    found = sorted((r.doc_id, r.item_id, round(r.similarity, 9), r.first_word) for r in benchmark_passages(docs, bench).collect())
+    index = ItemIndex(*map(list, zip(*items)))
+    expected = sorted((i, item, *best) for i, text in rows for item, best in best_windows(index, text).items())
+    assert found == expected and len(expected) > 50
+
+
+def test_a_phrase_that_many_items_share_costs_little():
+    task = [f"t{i}" for i in range(6)]
+    index = ItemIndex(list(range(500)), [" ".join(task + [f"i{i}x{k}" for k in range(40)]) for i in range(500)])
+    words, _ = text_hashes([" ".join((task + [f"a{k}" for k in range(20)]) * 200)], PUNCTUATION)
+    runs = chain(words, 5)
+    at = np.flatnonzero(np.isin(runs, index.shingles))
+    start = time.process_time()
+    assert len(at) == 400 and list(index.search(words, at, np.searchsorted(index.shingles, runs[at]))) == []
+    assert time.process_time() - start < 1
+
+
 def test_mixing_reads_all_and_repeats_small_sources(spark):
     rows = [(i, words("w", 10), "large") for i in range(4000)] + [(i, words("w", 10), "small") for i in range(4000, 4500)]
     rows += [(9000, None, None), (9001, "", ""), (9002, words("w", 10), None)]
