@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ SEQUENCE = 2048  # tokens
 SHARD = 4096  # sequences
 ROUNDS = 6
 SLICE_BYTES = 2 << 20  # of text whose pieces are encoded together
+SEQUENCES = "part bigint, number bigint, doc_ids array<bigint>"
 
 #: How the rank files of byte-level BPE vocabularies cut a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,10 +105,14 @@ def slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return value.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
-    """(part, number, doc_ids, ids): the texts of each partition, joined and cut.
+def token_sequences(
+    docs: DataFrame, ranks: bytes, length: int = SEQUENCE, place: Callable | None = None, schema: str = SEQUENCES
+) -> DataFrame:
+    """(part, number, doc_ids): the texts of each partition, joined and cut.
 
-    The last sequence of a partition is filled up with end tokens. Without ``with_ids``, ids are null.
+    The last sequence of a partition is filled up with end tokens. With ``place``, which gets the batches with
+    a further column ids, the result is what it makes of them, in ``schema``. It runs in the worker that encodes: one
+    of its own would hold as much memory again.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +133,7 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE, with_
                 owners.append(doc_id)
                 at = 0
                 while len(held) - at >= size:
-                    rows.append((part, number, owners, held[at : at + size] if with_ids else None))
+                    rows.append((part, number, owners, held[at : at + size] if place else None))
                     at += size
                     number += 1
                     owners = [doc_id] if len(held) > at else []
@@ -137,12 +142,13 @@ def token_sequences(docs: DataFrame, ranks: bytes, length: int = SEQUENCE, with_
                     yield cut(rows)
                     rows = []
         if held:
-            rows.append((part, number, owners, held + end * ((size - len(held)) // 2) if with_ids else None))
+            rows.append((part, number, owners, held + end * ((size - len(held)) // 2) if place else None))
         if rows:
             yield cut(rows)
 
     docs = docs.select(F.spark_partition_id().cast("bigint").alias("part"), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return docs.mapInArrow(run, "part bigint, number bigint, doc_ids array<bigint>, ids binary")
+    finish = place or (lambda batches: (b.select(["part", "number", "doc_ids"]) for b in batches))
+    return docs.mapInArrow(lambda batches: finish(run(batches)), schema)
 
 
 def write_training_order(docs: DataFrame, out: str, ranks: bytes, key: int = 0, length: int = SEQUENCE) -> DataFrame:
@@ -156,7 +162,7 @@ def write_training_order(docs: DataFrame, out: str, ranks: bytes, key: int = 0,
     often as they occur; other columns are ignored. No rows make no shards.
     """
     small_batches(docs.sparkSession)
-    sequences = stored(token_sequences(docs, ranks, length, with_ids=False).drop("ids"), "sequences")
+    sequences = stored(token_sequences(docs, ranks, length), "sequences")
     parts = sequences.groupBy("part").count().orderBy("part").collect()
     first = dict(zip([p[0] for p in parts], np.cumsum([0, *(p[1] for p in parts)]).tolist()))
     n = sum(p[1] for p in parts)
@@ -166,10 +172,10 @@ def write_training_order(docs: DataFrame, out: str, ranks: bytes, key: int = 0,
         for batch in batches:
             part, number = batch.column("part").to_numpy(), batch.column("number").to_numpy()
             slot = slots(np.array([first[p] for p in part.tolist()], np.int64) + number, n, key)
-            yield pa.record_batch({"slot": slot, batch.schema.names[2]: batch.column(2)})
+            yield pa.record_batch({"slot": slot, batch.schema.names[-1]: batch.columns[-1]})
 
     if n:
-        records = token_sequences(docs, ranks, length).select("part", "number", "ids").mapInArrow(place, "slot bigint, ids binary")
+        records = token_sequences(docs, ranks, length, place, "slot bigint, ids binary")
         records = records.withColumn("shard", F.floor(F.col("slot") / SHARD).cast("int"))
         records.repartitionById(-(-n // SHARD), "shard").sortWithinPartitions("shard", "slot").select(
             "shard", F.col("ids").cast("string")
