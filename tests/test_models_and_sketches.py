@@ -92,3 +92,24 @@ def test_prediction_beats_global_mean(spark, sf001):
     mu = train_rows.agg(F.avg("rating")).first()[0]
     baseline = pred.agg(F.avg((F.lit(mu) - F.col("rating")) ** 2)).first()[0]
     assert stats["mse"] < baseline
+
+
+def test_rounds_move_no_rating_pairs_to_their_users(spark, monkeypatch):
+    pairs = spark.range(5000).selectExpr("cast(id % 70 as string) movie_id", "cast(id % 900 as int) user_id", "id c", "id s")
+    stored = spark.table(biases.store_by_user(pairs))
+    offsets = spark.range(900).selectExpr("cast(id as int) user_id", "0.5D b_u").checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = biases.with_user_offsets(stored, offsets)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and plan.count("Exchange") == 1  # that of the offsets
+        movies = spark.range(70).selectExpr("cast(id as string) movie_id", "0.5D b_m").checkpoint()
+        by_user = biases.with_movie_offsets(stored, movies).groupBy("user_id").agg(F.sum("b_m"))
+        plan = by_user._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
+        monkeypatch.setattr(biases, "BROADCAST_BYTES", 0)
+        assert sorted(biases.with_movie_offsets(stored, movies).groupBy("user_id").agg(F.sum("b_m")).collect()) == sorted(by_user.collect())
+        assert joined.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql(f"DROP TABLE {stored.inputFiles()[0].split('/')[-2].replace('-', '_')}")
