@@ -9,7 +9,7 @@ from tally.operators.aggregate import count_by
 from tally.operators.tags import explode_tags
 from tally.plans.common import Report, labelled_rejects
 from tally.sinks.text import write_key_value, write_tuples
-from tally.sources.ingest import ingest_movies, ingest_movies_loose
+from tally.sources.ingest import Parsed, ingest_movies, ingest_movies_loose
 from tally.plans.sql_parts import MOVIES_CTE, is_int32, with_ctes
 
 
@@ -19,7 +19,11 @@ def genre_counts(movie_lines: DataFrame) -> Report:
     Repeated lines, repeated ids and an element repeated in one list each count again.
     Plan: scan, split, explode, partial count, one shuffle on genre, final count.
     """
-    movies = ingest_movies(movie_lines, integer_id=True)
+    return genre_report(ingest_movies(movie_lines, integer_id=True))
+
+
+def genre_report(movies: Parsed) -> Report:
+    """``genre_counts`` of movie lines that are parsed already, with integer ids."""
     genres = explode_tags(movies.rows.select("genres"), pos=None)
     return Report(count_by(genres, ["genre"]), labelled_rejects(movie_lines=movies))
 

@@ -56,8 +56,12 @@ def top_rated_movies(movie_lines: DataFrame, rating_lines: DataFrame, k: int, ta
     check_k(k)
     movies = ingest_movies(movie_lines)
     ratings = ingest_ratings(rating_lines)
-    ranked = _rank_movies(tagged_movies(movies.rows, tag), rating_stats(ratings.rows), k)
-    return Report(ranked, labelled_rejects(movie_lines=movies, rating_lines=ratings))
+    return Report(rank_tagged(movies.rows, ratings.rows, k, tag), labelled_rejects(movie_lines=movies, rating_lines=ratings))
+
+
+def rank_tagged(movies: DataFrame, ratings: DataFrame, k: int, tag: str = DEFAULT_TAG) -> DataFrame:
+    """The rows of ``top_rated_movies``, from valid movies and ratings."""
+    return _rank_movies(tagged_movies(movies, tag), rating_stats(ratings), k)
 
 
 def save_top_rated_movies(ranked: DataFrame, path: str) -> None:

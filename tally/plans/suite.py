@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.rank import check_k
-from tally.plans.genres import genre_counts, save_genre_counts
-from tally.plans.movies import save_top_rated_movies, top_rated_movies
-from tally.plans.quality import bad_lines
-from tally.plans.trips import save_weekday_totals, weekday_totals
-from tally.plans.videos import save_top_rated_categories, top_rated_categories
+from tally.plans.common import labelled_rejects
+from tally.plans.genres import genre_report, save_genre_counts
+from tally.plans.movies import rank_tagged, save_top_rated_movies
+from tally.plans.trips import save_weekday_totals, weekday_report
+from tally.plans.videos import category_sums, rank_categories, save_top_rated_categories
+from tally.session import fresh_folder
+from tally.sources.ingest import ID_NOT_INTEGER, ingest_movies, ingest_ratings, ingest_trips, ingest_videos
 from tally.sources.lines import number_lines, read_line_table, read_lines
 
 RELATIONS = ("movies", "ratings", "trips", "videos")
@@ -64,13 +66,22 @@ def run_reports(
     for df in lines.values():
         df.schema  # resolves the location now, so an unreadable input fails before any write
     root = out_root.rstrip("/")
-    save_genre_counts(genre_counts(lines["movies"]).rows, f"{root}/genre_counts")
-    save_weekday_totals(weekday_totals(lines["trips"]).rows, f"{root}/weekday_totals")
-    save_top_rated_movies(top_rated_movies(lines["movies"], lines["ratings"], k).rows, f"{root}/top_rated_movies")
-    save_top_rated_categories(top_rated_categories(lines["videos"], k).rows, f"{root}/top_rated_categories")
-    bad_lines(lines["movies"], lines["ratings"], lines["trips"], lines["videos"]).write.mode("overwrite").parquet(
-        f"{root}/bad_lines"
-    )
+    parsed = {
+        "movie_lines": ingest_movies(lines["movies"], integer_id=True),
+        "rating_lines": ingest_ratings(lines["ratings"]),
+        "trip_lines": ingest_trips(lines["trips"]),
+        "video_lines": ingest_videos(lines["videos"], with_text=True),
+    }
+    # The reports and the list of malformed lines share one parse of each input.
+    parsed = {name: lines.kept(fresh_folder(spark, name)) for name, lines in parsed.items()}
+    movies, ratings, trips, videos = parsed.values()
+    save_genre_counts(genre_report(movies).rows, f"{root}/genre_counts")
+    save_weekday_totals(weekday_report(trips).rows, f"{root}/weekday_totals")
+    # The movie ranking compares ids as text, so an id needn't be an integer there.
+    ranked = rank_tagged(movies.rows_despite(ID_NOT_INTEGER), ratings.rows, k)
+    save_top_rated_movies(ranked, f"{root}/top_rated_movies")
+    save_top_rated_categories(rank_categories(category_sums(videos.rows), k), f"{root}/top_rated_categories")
+    labelled_rejects(**parsed).write.mode("overwrite").parquet(f"{root}/bad_lines")
     bad = spark.read.parquet(f"{root}/bad_lines").where(F.col("line") != "")
     rows = []
     for report, sources in REPORT_INPUTS.items():

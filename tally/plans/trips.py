@@ -44,7 +44,11 @@ def weekday_totals(trip_lines: DataFrame) -> Report:
     Plan: scan, split and date parse in one stage, partial sums, one shuffle on
     (base, weekday), final sums. Summing parts of the lines and adding gives the same.
     """
-    trips = ingest_trips(trip_lines)
+    return weekday_report(ingest_trips(trip_lines))
+
+
+def weekday_report(trips: Parsed) -> Report:
+    """``weekday_totals`` of trip lines that are parsed already."""
     return Report(_totals(trips), labelled_rejects(trip_lines=trips))
 
 
@@ -98,12 +102,11 @@ def ingest_trips_or_fail(trip_lines: DataFrame) -> DataFrame:
     Blank lines are skipped as usual. The error names the line id and the failed rule.
     The check runs on every line before any later filter can drop it.
     """
-    tagged = ingest_trips(trip_lines).tagged
+    trips = ingest_trips(trip_lines)
     reason = F.col("reason")
     message = F.concat(F.lit("malformed trip line "), F.col("line_id").cast("string"), F.lit(": "), reason)
-    checked = require_valid(tagged, reason.isNull() | (reason == BLANK), message)
-    parsed = ingest_trips(checked.select("line_id", "line"))
-    return parsed.rows
+    checked = require_valid(trips.tagged, reason.isNull() | (reason == BLANK), message)
+    return checked.where(reason.isNull()).select(*trips.rows.columns)
 
 
 def weekday_report_positions(totals: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ LIST_DELIMITER = "|"
 class Parsed:
     """Valid typed rows and set-aside malformed lines of one input.
 
-    ``tagged`` is every line with its ``reason`` (null when valid), for profiles that
+    ``tagged`` is every line with its ``reason`` (null when valid) and its fields, for profiles that
     need valid, blank and malformed counts in one pass.
     """
 
@@ -55,11 +55,24 @@ class Parsed:
     tagged: DataFrame
     skips_blank: bool
 
+    def rows_despite(self, reason: str) -> DataFrame:
+        """``rows`` and those of the lines that failed only the rule ``reason``, which must be the last one."""
+        return self.tagged.where(F.col("reason").isNull() | (F.col("reason") == reason)).select(*self.rows.columns)
+
+    def kept(self, path: str) -> Parsed:
+        """The same, written once to the new folder ``path`` and read from there, so that no later step parses.
+
+        Of valid lines only the fields are written: their ``line`` in ``tagged`` is null.
+        """
+        line = F.when(F.col("reason").isNotNull(), F.col("line"))
+        self.tagged.withColumn("line", line).write.parquet(path)
+        return _split(self.tagged.sparkSession.read.parquet(path), self.rows.columns, self.skips_blank)
+
 
 def _split(tagged: DataFrame, row_columns: list[str], skip_blank: bool) -> Parsed:
     rows = tagged.where(F.col("reason").isNull()).select(*row_columns)
     rejects = tagged.where(is_rejected(F.col("reason"), skip_blank)).select("line_id", "line", "reason")
-    return Parsed(rows, rejects, tagged.select("line_id", "line", "reason"), skip_blank)
+    return Parsed(rows, rejects, tagged, skip_blank)
 
 
 def is_rejected(reason: Column, skip_blank: bool) -> Column:

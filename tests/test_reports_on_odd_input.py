@@ -7,6 +7,7 @@ from tally.operators.rank import report_positions
 from tally.plans import genres, movies, quality, trips, videos
 from tally.plans.folder_report import movie_folder_report
 from tally.plans.suite import run_reports
+from tally.sources.ingest import ID_NOT_INTEGER, ingest_movies
 from tally.streaming import incremental
 from tests.conftest import lines_df
 
@@ -93,3 +94,13 @@ def test_dialects_differ_in_dropped_and_extra_fields(spark):
     assert [tuple(r) for r in found] == [("Alone", 0, 1)]
     found = trips.dialect_diff_weekday_totals(lines_df(spark, ["B1,1/1/2015,1,2,9", "B1,1/1/2015,3,4"])).collect()
     assert [tuple(r) for r in found] == [("B1", "THR", 4, 6, 3, 4)]
+
+
+def test_parsed_lines_are_kept_without_their_text(spark, scratch):
+    parsed = ingest_movies(lines_df(spark, [*MOVIES, "x7::D (2003)::Drama", ""]), integer_id=True)
+    kept = parsed.kept(f"{scratch}/kept")
+    assert sorted(kept.rows.collect()) == sorted(parsed.rows.collect())
+    assert sorted(kept.rejects.collect()) == sorted(parsed.rejects.collect())
+    assert all(f"{scratch}/kept" in path for part in (kept.rows, kept.rejects) for path in part.inputFiles())
+    assert {r.movie_id for r in kept.rows_despite(ID_NOT_INTEGER).collect()} == {"1", "2", "3", "x7"}
+    assert kept.tagged.where("reason is null and line is not null").isEmpty()
