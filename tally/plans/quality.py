@@ -40,26 +40,21 @@ def bad_lines(movie_lines: DataFrame, rating_lines: DataFrame, trip_lines: DataF
 def input_profile(movie_lines: DataFrame, rating_lines: DataFrame, trip_lines: DataFrame, video_lines: DataFrame) -> DataFrame:
     """Per input: lines, blank, valid, malformed and repeated lines, in one pass each.
 
-    Equal lines are counted first, so each distinct line is parsed once and weighs as often as it
-    occurs. A repeated line equals the line of a row with a smaller line_id: all but one of each.
+    A repeated line equals the line of a row with a smaller line_id: all but one of each. Lines are told apart by
+    their 128-bit digests, so what is shuffled doesn't grow with their length, and equal lines are counted
+    before the shuffle.
     """
-    # The parsers carry line_id along unread; here it holds the number of equal lines.
-    distinct = [
-        lines.groupBy("line").agg(F.count(F.lit(1)).alias("line_id"))
-        for lines in (movie_lines, rating_lines, trip_lines, video_lines)
-    ]
-    n, reason = F.col("line_id"), F.col("reason")
+    reason = F.col("reason")
     total = lambda value: F.coalesce(F.sum(value), F.lit(0))
-    profiles = [
-        p.tagged.agg(
-            total(n).alias("n_lines"),
-            total(F.when(F.col("line") == "", n)).alias("n_blank"),
-            total(F.when(reason.isNull(), n)).alias("n_valid"),
-            total(F.when(is_rejected(reason, p.skips_blank), n)).alias("n_malformed"),
-            total(n - 1).alias("n_repeated"),
-        ).select(F.lit(source).alias("source"), "*")
-        for source, p in _strict_inputs(*distinct, False).items()
-    ]
+    profiles = []
+    for source, p in _strict_inputs(movie_lines, rating_lines, trip_lines, video_lines, False).items():
+        kinds = {"blank": F.col("line") == "", "valid": reason.isNull(), "malformed": is_rejected(reason, p.skips_blank)}
+        digest = F.unhex(F.md5(F.col("line").cast("binary"))).alias("digest")
+        lines = p.tagged.select(digest, *[F.coalesce(test, F.lit(False)).cast("int").alias(kind) for kind, test in kinds.items()])
+        distinct = lines.groupBy("digest", *kinds).agg(F.count(F.lit(1)).alias("n"))
+        counts = [total(F.col("n") * F.col(kind)).alias(f"n_{kind}") for kind in kinds]
+        profile = distinct.agg(total("n").alias("n_lines"), *counts, total(F.col("n") - 1).alias("n_repeated"))
+        profiles.append(profile.select(F.lit(source).alias("source"), "*"))
     return reduce(DataFrame.unionByName, profiles)
 
 

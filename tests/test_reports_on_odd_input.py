@@ -104,3 +104,13 @@ def test_parsed_lines_are_kept_without_their_text(spark, scratch):
     assert all(f"{scratch}/kept" in path for part in (kept.rows, kept.rejects) for path in part.inputFiles())
     assert {r.movie_id for r in kept.rows_despite(ID_NOT_INTEGER).collect()} == {"1", "2", "3", "x7"}
     assert kept.tagged.where("reason is null and line is not null").isEmpty()
+
+
+def test_profiles_shuffle_digests_and_not_lines(spark):
+    long = "B1,1/1/2015,1," + "9" * 5000
+    lines = lines_df(spark, [long, long, "", "B1,1/1/2015,1,2", "B1,1/1/2015,1,2", "B1,1/1/2015,1,3"])
+    found = quality.input_profile(lines, lines, lines, lines)
+    assert [tuple(r) for r in found.where("source = 'trip_lines'").collect()] == [("trip_lines", 6, 1, 3, 2, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [digest" in plan and "Aggregate [line" not in plan
+    assert {r.n_lines for r in quality.input_profile(*[lines.limit(0)] * 4).collect()} == {0}
