@@ -5,7 +5,6 @@ from tally.sinks.text import (
     spaced_lines,
     tuple_lines,
     write_key_value,
-    write_lines,
     write_spaced,
     write_tuples,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "spaced_lines",
     "tuple_lines",
     "write_key_value",
-    "write_lines",
     "write_spaced",
     "write_tuples",
 ]

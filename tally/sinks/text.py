@@ -1,6 +1,10 @@
 """Report writers. Each renders rows to one text column and writes it with
 ``DataFrameWriter.text``; ``mode`` is 'overwrite' (replace an earlier output) or
-'errorifexists' (refuse and keep it).
+'errorifexists' (refuse and keep it). An earlier report is only replaced once all lines of the new one are
+computed and stored in the shared folder, so a job that fails on its way there leaves it as it was.
+
+With ``order`` the rows are range-partitioned and sorted, so reading the part files in name order gives the
+report order. ``single_file`` is for bounded reports (top-K), which are written by one task.
 
 A null part is written as an empty string, so every line has the same layout.
 """
@@ -12,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.session import shared_root
+
 WRITE_MODES = ("overwrite", "errorifexists")
 
 
@@ -39,29 +45,6 @@ def tuple_lines(df: DataFrame, cols: Sequence[str]) -> Column:
     return F.concat(F.lit("("), _joined(cols, ","), F.lit(")"))
 
 
-def write_lines(
-    lines: DataFrame,
-    path: str,
-    mode: str = "overwrite",
-    order: Sequence[Column] | None = None,
-    single_file: bool = False,
-) -> None:
-    """Write a one-column DataFrame of lines as text part files.
-
-    With ``order`` the rows are range-partitioned and sorted, so reading the part files
-    in name order gives the report order. ``single_file`` is for bounded reports
-    (top-K), which are written by one task.
-    """
-    if mode not in WRITE_MODES:
-        raise ValueError(f"mode must be one of {WRITE_MODES}, got {mode!r}")
-    out = lines
-    if order is not None:
-        out = out.orderBy(*order)
-    if single_file:
-        out = out.coalesce(1)
-    out.select(F.col(out.columns[0]).alias("value")).write.mode(mode).text(path)
-
-
 def write_key_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -99,4 +82,7 @@ def _write_rendered(df: DataFrame, line: Column, path: str, mode: str, order, si
     out = out.select(line.alias("value"))
     if single_file:
         out = out.coalesce(1)
+    if mode == "overwrite":  # Spark deletes the earlier report before it computes the first line
+        shared_root(df.sparkSession)
+        out = out.checkpoint()
     out.write.mode(mode).text(path)

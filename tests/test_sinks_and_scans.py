@@ -54,6 +54,18 @@ def test_spaced_and_modes(spark, scratch):
         write_spaced(df, ["c", "s"], f"{scratch}/sp", mode="append")
 
 
+def test_failed_overwrite_keeps_the_earlier_report(spark, scratch):
+    write_spaced(spark.createDataFrame([("old", 1)], "c string, n int"), ["c", "n"], f"{scratch}/safe")
+    broken = spark.range(100).select(F.expr("if(id = 99, raise_error('made up'), 'new')").alias("c"), "id")
+    with pytest.raises(Exception, match="made up"):
+        write_spaced(broken, ["c", "id"], f"{scratch}/safe")
+    assert [r[0] for r in spark.read.text(f"{scratch}/safe").collect()] == ["old 1"]
+    write_spaced(spark.range(100), ["id", "id"], f"{scratch}/safe", order=[F.col("id").desc()])
+    parts = sorted(f for f in os.listdir(f"{scratch}/safe") if f.startswith("part-"))
+    lines = [line.split()[0] for f in parts for line in open(f"{scratch}/safe/{f}", encoding="utf-8")]
+    assert lines == [str(i) for i in range(99, -1, -1)]
+
+
 def test_write_modes_demo(spark, scratch):
     out = roundtrip.write_modes_demo(spark, lines_df(spark, MOVIES), lines_df(spark, TRIPS), f"{scratch}/modes")
     rows = out.collect()
