@@ -4,8 +4,9 @@ Every block-level element is a subtree with a hash of its tag and text. Subtrees
 in Spark, once for each different page; one that recurs on at least half of a host's pages, and
 on LEAST_PAGES of them, belongs to the site's template and is deleted wherever it stands. What a page
 itself marks as navigation, footer, advert, form, notice or reader comment goes too. Inside an
-article, names such as "related" or "search" can be those of its own sections, so there only adverts and
-reader comments go by their names: they differ from page to page and don't recur.
+article, names such as "related" or "search" can be those of its own sections, so there only adverts,
+reader comments and plainly named boxes such as "share-buttons" go by their names. Some sites put the whole page
+into one form, so an article in a form is still the page's text.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ PAGES_AT_A_TIME = 200
 
 #: Elements whose text isn't part of a page's own text.
 DROPPED = frozenset(
-    "head nav footer aside form script style noscript template svg math iframe object button select textarea dialog menu "
+    "head nav footer aside form script style noscript template svg annotation annotation-xml iframe object button select textarea dialog menu "
     "audio video canvas map datalist".split()
 )
 #: Elements that begin and end a block of text.
@@ -62,7 +63,11 @@ SIDE_PART = re.compile(
 )
 #: The same inside articles, after the element's tag.
 SIDE_PART_OF_ARTICLE = re.compile(
-    r"(?:div|section|ol|ul) (?:(?:user|reader|post)[-_])?(?:comments?|disqus_thread)|(?:div|ins) (?:ads?|advert|advertisement)", re.I
+    r"(?:div|section|ol|ul|li) (?:(?:user|reader|post)[-_])?(?:comments?(?:[-_](?:list|thread|section|area))?|disqus_thread)|"
+    r"(?:div|section|ins) (?:ads?|advert|advertisement)(?:[-_](?:slot|unit|box|banner|container|wrapper))?|"
+    r"(?:div|section|ul) (?:(?:share|sharing|social)[-_](?:buttons|links|bar|icons)|related[-_](?:posts|articles|stories|links)|"
+    r"newsletter(?:[-_](?:signup|box|banner))?)",
+    re.I,
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
@@ -76,6 +81,7 @@ class Element:
     side: bool  # it or an element around it isn't main text
     article: bool  # it or an element around it is an article or the main part
     first: int  # block
+    form: bool = False  # it isn't main text only because it stands in a form
 
 
 @dataclass
@@ -162,12 +168,16 @@ def parse_page(html: str) -> Page:
         if tag in EMPTY:
             continue
         outer = stack[-1]
-        side = outer.side or _is_side(tag, attributes, outer.article)
+        main = tag in ("article", "main")
+        of_form = main and outer.form and not outer.article
+        marked = _is_side(tag, attributes, outer.article)
+        side = marked or outer.side and not of_form
+        form = side and (outer.form and not marked or tag == "form" and not outer.side)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             at = end.end() if end else n
             continue
-        stack.append(Element(tag, side, outer.article or tag in ("article", "main") and not side, len(page.blocks)))
+        stack.append(Element(tag, side, outer.article or main and not side, len(page.blocks), form))
     close(1)
     end_block()
     return page

@@ -33,6 +33,21 @@ def test_names_and_values_inside_articles_do_not_delete_text():
     assert parse_page("<div id='search-trees'>Trees</div><div class='search-box'>no</div>").text() == "Trees"
 
 
+def test_boxes_and_comments_inside_articles_go():
+    html = (
+        "<article><p>Let <math><mi>x</mi><annotation>x_1</annotation></math> be 2</p><div class='ad-slot'>no</div>"
+        "<div class='share-buttons'>no</div><div class='related-posts'>no</div><div class='newsletter'>no</div>"
+        "<div class='comment-list'>no</div><ul><li>one</li><li class='comment'>no</li></ul></article>"
+    )
+    assert parse_page(html).text() == "Let x be 2\n\none"
+
+
+def test_an_article_in_a_form_around_the_page_stays():
+    inner = "<nav>no</nav>Skip<div><article><p>Story</p><form>no<article>no</article></form></article></div>"
+    assert parse_page(f"<body><form id='page'>{inner}<footer>no</footer></form></body>").text() == "Story"
+    assert parse_page("<form><div class='sidebar'><article>no</article></div><input>no</form><p>yes").text() == "yes"
+
+
 def test_a_teaser_in_an_article_does_not_replace_the_story(spark):
     page = "<div><p>Story {0} is told here at some length</p></div><article>Read our {1}</article>"
     assert parse_page(page.format(1, "paper")).text() == "Story 1 is told here at some length\n\nRead our paper"
