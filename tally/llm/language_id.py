@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tally.llm.sharing import fold_of, small_batches
 from tally.llm.words import PUNCTUATION, TextSlice, text_slices
 
-SAMPLE_TEXTS = 1_000  # labelled texts of each language that the trees are learned from, about
+SAMPLE_TEXTS = 1_000  # different labelled texts of each language that the trees are learned from, about
 HELD_OUT_FOLDS, HELD_OUT = 4, 2
 LONGEST = 4  # bytes: a context of three and the byte after it
 UNKNOWN = "und"
@@ -104,18 +104,19 @@ class ContextTrees:
 
 
 def learn_trees(labelled: DataFrame) -> ContextTrees | None:
-    """Context trees of the ``text`` of each ``lang``, from about SAMPLE_TEXTS texts of each.
+    """Context trees of the ``text`` of each ``lang``, from about SAMPLE_TEXTS different texts of each.
 
-    The sample is chosen by a hash of the text, the same in every run. Runs of bytes seen only
-    once are left out. None if no text has a language.
+    The sample is chosen by a hash of the text, the same in every run; copies of a text count once.
+    None if no text has a language.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()}
     if not sizes:
         return None
     languages = sorted(sizes)
-    rate = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, SAMPLE_TEXTS / sizes[k]))])[F.col("lang")]
+    rate = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, SAMPLE_TEXTS / max(sizes[k], 1)))])[F.col("lang")]
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rate * (1 << 20))
+    chosen = chosen.select("text", "lang").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -124,8 +125,8 @@ def learn_trees(labelled: DataFrame) -> ContextTrees | None:
             keys, n = np.unique(keys, return_counts=True)
             yield pa.record_batch({"run": keys, "n": n.astype(np.int64)})
 
-    counts = chosen.select("text", "lang").mapInArrow(count, "run bigint, n bigint")
-    rows = counts.groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = chosen.mapInArrow(count, "run bigint, n bigint")
+    rows = counts.groupBy("run").agg(F.sum("n").alias("n")).toArrow()
     if not rows.num_rows:
         return None
     run = rows.column("run").to_numpy()

@@ -39,6 +39,20 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert identify_languages(docs.limit(0)).collect() == []
 
 
+def test_languages_learned_from_one_text_each_and_from_copies(spark):
+    english, russian = "The cat sat by the door and slept", "Кошка сидела у двери и спала"
+    ids = [i for i in range(10) if fold(i, 4) != 2]
+    few = spark.createDataFrame([(ids[0], english, "en"), (ids[1], russian, "ru")], "doc_id bigint, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(few).collect()} == {ids[0]: "en", ids[1]: "ru"}
+    copies = spark.range(12_000).selectExpr(
+        "id as doc_id", f"if(id % 4 = 0, '{english}', 'We went home when it was dark') as text", "'en' as lang"
+    )
+    other = few.where("lang = 'ru'").selectExpr("20000 + doc_id as doc_id", "text", "lang")
+    more = spark.range(8).selectExpr("30000 + id as doc_id", f"'{russian}' as text", "'ru' as lang")
+    found = identify_languages(copies.union(other).union(more)).groupBy("lang_pred").count().collect()
+    assert {r.lang_pred: r["count"] for r in found} == {"en": 12_000, "ru": 9}
+
+
 def test_base_scores_are_exact_and_pairs_help(spark, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)  # so that most words take the way through the buckets
     rng = random.Random(2)
