@@ -201,16 +201,30 @@ def _apart(dense: DataFrame, common: DataFrame, groups: DataFrame) -> DataFrame:
 
     The smaller of two such documents lacks at most a ninth of its shingles in the other. So of its
     common ones it's enough to look for the few rarest, one more than it may lack beside its rarer ones.
+
+    Most documents with a common shingle belong to one component. They meet only those of other components, so
+    a family that is linked already compares nothing, however large it is.
     """
     some = F.col("held") - F.ceil(F.col("n") * 2 * SIMILAR / (100 + SIMILAR)) + 1
     placed = dense.withColumn("some", some).where("some > 0").join(groups, "node", "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed")
-    order = Window.partitionBy("node").orderBy("shared_by", "shingle")
     members = common.join(placed, "node")
+    per_component = members.groupBy("shingle", "component").agg(F.count("*").alias("_n"))
+    main = per_component.groupBy("shingle").agg(
+        F.max_by("component", F.struct("_n", "component")).alias("main"), F.count("*").alias("_components")
+    )
+    main = stored(main.where("_components > 1").select("shingle", "main"), "contested-shingles")
+    order = Window.partitionBy("node").orderBy("shared_by", "shingle")
     asks = members.withColumn("_n", F.row_number().over(order)).where("_n <= some")
     columns = ["shingle", "node", "n", "held", "component"]
+    asks = asks.join(main, "shingle").withColumn("in_main", F.col("component") == F.col("main"))
+    members = members.join(main, "shingle").withColumn("in_main", F.col("component") == F.col("main"))
     smaller = "struct(n_a, held_a, node_a) < struct(n_b, held_b, node_b) and component_a <> component_b"
-    found = _sides(asks.select(columns), members.select(columns), "shingle", smaller).where(_common_could_do())
+    found = [
+        _sides(asks.where(a).select(columns), members.where(b).select(columns), "shingle", smaller)
+        for a, b in (("not in_main", "true"), ("in_main", "not in_main"))
+    ]
+    found = found[0].union(found[1]).where(_common_could_do())
     return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 

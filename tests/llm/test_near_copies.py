@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tally.llm.near_copies import near_copies, one_of_each
+from tally.llm.near_copies import _apart, near_copies, one_of_each
 
 
 def brute_force(texts):
@@ -59,3 +59,15 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "x"), (2, "a b c d e f")]
     found = near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [(0, 1, None), (1, 2, 1), (1, 2, 1), (2, 2, 1)]
+
+
+def test_a_linked_family_is_compared_with_other_components_only(spark):
+    # 60 documents share 20 shingles; 57 of them are linked already, two are another component, one is alone.
+    component = {i: 0 if i < 57 else 57 for i in range(59)}
+    dense = spark.createDataFrame([(i, 20, 20) for i in range(60)], "node bigint, n bigint, held bigint")
+    common = spark.createDataFrame([(s, i, 60) for s in range(20) for i in range(60)], "shingle bigint, node bigint, shared_by int")
+    groups = spark.createDataFrame(list(component.items()), "node bigint, component bigint")
+    found = {tuple(sorted(r)) for r in _apart(dense, common, groups).collect()}
+    of = lambda i: component.get(i, i)
+    assert found == {(a, b) for a in range(60) for b in range(a + 1, 60) if of(a) != of(b)}
+    assert _apart(dense, common, spark.createDataFrame([(i, 0) for i in range(60)], groups.schema)).collect() == []
