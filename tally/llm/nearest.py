@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, over pruned graphs.
 
-Distinct vectors are spread over shards of bounded size. In each shard they join a directed graph in
-batches: a greedy search proposes neighbours, and pruning keeps a neighbour only if no nearer one
+Distinct vectors of about the same length are spread over shards of bounded size. In each shard they join a
+directed graph in batches: a greedy search proposes neighbours, and pruning keeps a neighbour only if no nearer one
 that was kept is closer to it by a factor. Vectors get one more component that makes them all equally long,
-so that nearness in the graph and the largest inner product are the same thing. Blocks of
+so that nearness in the graph and the largest inner product are the same thing. Each shard compares searches for
+some of its own vectors with a full scan and widens its beam until they agree. Blocks of
 queries run a beam search over every shard; scores are computed anew in double precision.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tally.llm.sharing import stored
+from tally.llm.sharing import small_side, stored
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -26,6 +27,7 @@ QUERY_BLOCK = 1_000
 BATCH = 250  # vectors inserted or searched for at a time
 DEGREE, MOST_DEGREE = 32, 48  # edges of a node after and before pruning
 BUILD_BEAM, SEARCH_BEAM = 64, 96
+RECALL, TRIALS = 0.95, 100  # share of the nearest that a shard's beam must find for so many of its own vectors
 SPREAD = 1.2
 
 
@@ -101,12 +103,38 @@ class Graph:
             self.edges[targets[part]] = self.prune(targets[part], lists[part])
 
 
-def build_graph(vectors: np.ndarray) -> Graph:
-    """The graph of one shard's vectors (rows), which come in any order."""
+def _equally_long(vectors: np.ndarray) -> np.ndarray:
+    """The rows with one more component that gives all of them the length 1."""
+    vectors = vectors / np.abs(vectors).max()
     square = (vectors * vectors).sum(1)
     rest = np.sqrt(np.maximum(square.max() - square, 0))
-    scale = 1 / np.sqrt(square.max())
-    points = (np.column_stack((vectors, rest)) * scale).astype(np.float32)
+    return (np.column_stack((vectors, rest)) / np.sqrt(square.max())).astype(np.float32)
+
+
+def _directions(queries: np.ndarray) -> np.ndarray:
+    """Queries as points to search for."""
+    queries = queries / np.abs(queries).max(1, keepdims=True)
+    unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    return np.column_stack((unit, np.zeros(len(unit)))).astype(np.float32)
+
+
+def beam_width(graph: Graph, vectors: np.ndarray, k: int) -> int:
+    """The first doubling of SEARCH_BEAM that finds RECALL of the k nearest of TRIALS vectors of the graph."""
+    trials = _directions(vectors[:: -(-len(vectors) // TRIALS)])
+    k = min(k, len(vectors))
+    least = np.partition(trials @ graph.points.T, -k, 1)[:, -k]  # score of the last of the k nearest
+    beam = max(SEARCH_BEAM, k)
+    while beam < len(vectors):
+        _, near = graph.search(trials, beam)
+        if (near[:, :k] >= least[:, None] - 1e-6).mean() >= RECALL:
+            break
+        beam *= 2
+    return beam
+
+
+def build_graph(vectors: np.ndarray) -> Graph:
+    """The graph of one shard's vectors (rows), which come in any order."""
+    points = _equally_long(vectors)
     graph = Graph(points, entry=int((points @ points.mean(0)).argmax()))
     order = np.concatenate(([graph.entry], np.delete(np.arange(len(points)), graph.entry)))
     start = order[:BATCH]
@@ -125,10 +153,24 @@ def _distinct(vectors: DataFrame, k: int) -> DataFrame:
     return first.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
 
 
-def build_index(vectors: DataFrame, k: int = NEIGHBOURS) -> tuple[DataFrame, int]:
-    """One row per shard with its packed graph, and the number of shards."""
-    distinct = stored(_distinct(vectors, k), "distinct-vectors")
-    shards = max(1, -(-distinct.count() // SHARD_VECTORS))
+def _octave():
+    """The power of two nearest to a vector's length, so one long vector doesn't crowd the others of its shard."""
+    top = F.array_max(F.transform("embedding", F.abs))
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / top) * (x / top))
+    return F.round(F.log2(top) + F.log2(square) / 2).cast("int")
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """``df`` with its shards over all shuffle partitions: they are few bytes but much work, so small ones stay apart."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "size", "octave", "shard")
+
+
+def build_index(vectors: DataFrame, k: int = NEIGHBOURS) -> tuple[DataFrame, DataFrame]:
+    """One row per shard with its packed graph, and the number of shards per vector size and length."""
+    distinct = _distinct(vectors, k).withColumns({"size": F.size("embedding"), "octave": _octave()})
+    distinct = stored(distinct, "distinct-vectors")
+    shards = distinct.groupBy("size", "octave").agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("shards"))
+    shards = stored(shards, "shards")
 
     def build(table: pa.Table) -> pa.Table:
         size = len(table.column("embedding")[0])
@@ -141,32 +183,28 @@ def build_index(vectors: DataFrame, k: int = NEIGHBOURS) -> tuple[DataFrame, int
             "ids": np.array([i for own in ids for i in own], np.int64).tobytes(),
             "n_ids": np.array([len(own) for own in ids], np.int64).tobytes(),
         }
-        row = {"size": pa.array([size], pa.int32()), "shard": table.column("shard")[:1], "entry": pa.array([graph.entry], pa.int32())}
+        numbers = {"entry": graph.entry, "beam": beam_width(graph, vectors, k)}
+        row = {name: table.column(name)[:1] for name in ("size", "octave", "shard")}
+        row |= {name: pa.array([n], pa.int32()) for name, n in numbers.items()}
         return pa.table(row | {name: pa.array([data], pa.binary()) for name, data in packed.items()})
 
-    placed = distinct.withColumns(
-        {"size": F.size("embedding"), "shard": F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int")}
-    )
-    schema = "size int, shard int, entry int, vectors binary, edges binary, ids binary, n_ids binary"
-    return stored(placed.groupBy("size", "shard").applyInArrow(build, schema), "graphs"), shards
+    placed = distinct.join(small_side(shards), ["size", "octave"])
+    placed = placed.withColumn("shard", F.pmod(F.xxhash64("embedding"), "shards").cast("int")).drop("shards")
+    schema = "size int, octave int, shard int, entry int, beam int, vectors binary, edges binary, ids binary, n_ids binary"
+    return stored(_spread(placed).groupBy("size", "octave", "shard").applyInArrow(build, schema), "graphs"), shards
 
 
 def _search_shard(row: dict, k: int) -> pa.RecordBatch:
     """The k nearest of a shard for each query of a block."""
-    size = row["size"]
-    vectors = np.frombuffer(row["vectors"], np.float64).reshape(-1, size)
-    scale = 1 / np.sqrt((vectors * vectors).sum(1).max())
-    square = (vectors * vectors).sum(1)
-    points = np.column_stack((vectors, np.sqrt(np.maximum(square.max() - square, 0)))) * scale
-    graph = Graph(points.astype(np.float32), np.frombuffer(row["edges"], np.int32).reshape(-1, MOST_DEGREE), row["entry"])
+    vectors = np.frombuffer(row["vectors"], np.float64).reshape(-1, row["size"])
+    graph = Graph(_equally_long(vectors), np.frombuffer(row["edges"], np.int32).reshape(-1, MOST_DEGREE), row["entry"])
     ids, n_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["n_ids"], np.int64)
     first = np.cumsum(n_ids) - n_ids
     queries, query_ids = np.array(row["queries"], np.float64), np.array(row["query_ids"], np.int64)
-    unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
     out = []
     for at in range(0, len(queries), BATCH):
         block = slice(at, at + BATCH)
-        found, _ = graph.search(np.column_stack((unit[block], np.zeros(len(unit[block])))).astype(np.float32), SEARCH_BEAM)
+        found, _ = graph.search(_directions(queries[block]), row["beam"])
         for query, own, hits in zip(queries[block], query_ids[block], found):
             hits = hits[hits >= 0]
             score = (vectors[hits] * query).sum(1)
@@ -200,14 +238,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
         F.collect_list(F.struct("vec_id", "embedding")).alias("rows")
     )
     packed = packed.select("size", F.col("rows.vec_id").alias("query_ids"), F.col("rows.embedding").alias("queries"))
-    everywhere = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    everywhere = packed.join(small_side(shards), "size").withColumn("shard", F.explode(F.expr("sequence(0, shards - 1)")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 yield _search_shard(batch.slice(i, 1).to_pylist()[0], k)
 
-    found = everywhere.join(index, ["size", "shard"]).mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    found = _spread(everywhere.drop("shards")).join(index, ["size", "octave", "shard"]).mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.distinct()

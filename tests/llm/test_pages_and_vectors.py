@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tally.llm import nearest as vectors_near
 from tally.llm.archive import archive_pages, merge_runs
 from tally.llm.nearest import nearest
 from tally.llm.page_text import page_texts, parse_page
@@ -111,3 +112,21 @@ def test_nearest_finds_what_a_full_search_finds(spark):
     assert hits >= 0.9 * 20 * 45
     assert set(found.query_id) == set(range(0, 900, 20)) and found.vec_id.max() < 900
     assert nearest(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_nearest_over_shards_of_random_vectors_and_very_long_ones(spark, monkeypatch):
+    monkeypatch.setattr(vectors_near, "SHARD_VECTORS", 700)
+    vectors = np.random.default_rng(1).normal(size=(2000, 48))
+    vectors[7] *= 2000
+    vectors[9] *= 1e200
+    vectors[11] *= 1e-200
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:50], "vec_id bigint, embedding array<double>")
+    found = nearest(table, table.where("vec_id % 20 = 0")).toPandas()
+    assert not found.duplicated(["query_id", "vec_id"]).any() and len(found) == 100 * 20
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        hits += len(set(np.argsort(-score)[:20]) & set(own.vec_id))
+    assert hits >= 0.9 * 20 * 100
