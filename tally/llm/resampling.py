@@ -45,7 +45,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Its words come first, then its pairs of neighbouring words. Null texts have none.
     """
-    lower = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    # A slice's text need not begin at the first byte of its buffer, which ascii_lower takes for granted; the copy's does.
+    whole = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
+    lower = pc.ascii_lower(whole)
     lists = pc.split_pattern_regex(lower, BETWEEN_WORDS)
     words, owner = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
     filled = pc.not_equal(words, "")  # texts that begin or end between words give empty ones

@@ -6,9 +6,10 @@ import random
 import re
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 
-from tally.llm.resampling import resample
+from tally.llm.resampling import resample, text_features
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -57,3 +58,11 @@ def test_repeated_rows_and_empty_tables(spark):
     found = resample(docs, docs.limit(0)).collect()
     assert sorted(r["rank"] for r in found if r["rank"]) == [1, 2] and len(found) == 9
     assert resample(docs.limit(0), docs).collect() == []
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_later_slices_of_a_batch_keep_their_features(kind):
+    texts = ["Alpha beta", "gamma", "", "Delta delta epsilon", "zeta eta"] * 3
+    buckets, first = text_features(pa.array(texts, kind).slice(6))
+    found = [sorted(buckets[a:b].tolist()) for a, b in zip(first, first[1:])]
+    assert found == [sorted(crc32(f.encode()) % 10_000 for f in features(text)) for text in texts[6:]]
