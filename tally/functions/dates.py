@@ -15,22 +15,26 @@ NO_DATE_LABEL = "0"
 MDY_PATTERN = r"^[ \t]*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?![0-9])"
 
 
-def lenient_mdy_date(c: Column | str) -> Column:
-    """Read a month/day/year text leniently, or null when it has no date.
+def mdy_parts(c: Column | str) -> Column:
+    """Month, day and year texts of a lenient month/day/year text; [''] when it has no date."""
+    # One regex evaluation per value: take the whole match, then split it on '/'.
+    return F.split(F.trim(F.regexp_extract(c, MDY_PATTERN, 0), F.lit(" \t")), "/")
+
+
+def date_of_parts(parts: Column | str) -> Column:
+    """The date of :func:`mdy_parts`, or null when there is none.
 
     Out-of-range parts roll over like a lenient calendar: the date is 1 January of the
     year, plus month - 1 months, plus day - 1 days, so '2/30/2015' is 2 March 2015 and
     '13/1/2015' is 1 January 2016.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    # One regex evaluation per value: take the whole match, then split it on '/'.
-    found = F.regexp_extract(c, MDY_PATTERN, 0)
-    parts = F.split(F.trim(found, F.lit(" \t")), "/")
-    month = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    day = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    year = F.try_element_at(parts, F.lit(3)).try_cast("int")
-    first_of_year = F.make_date(year, F.lit(1), F.lit(1))
-    return F.when(F.coalesce(found != "", F.lit(False)), F.date_add(F.add_months(first_of_year, month - 1), day - 1))
+    month, day, year = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
+    return F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
+
+
+def lenient_mdy_date(c: Column | str) -> Column:
+    """Read a month/day/year text leniently (see :func:`date_of_parts`), or null when it has no date."""
+    return date_of_parts(mdy_parts(c))
 
 
 def weekday_number(date: Column) -> Column:
