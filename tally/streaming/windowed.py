@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tally.functions.dates import lenient_mdy_date
+from tally.operators.calendar import with_date
 from tally.sources.ingest import ingest_trips
 from tally.streaming.incremental import _start, line_stream
 from tally.streaming.tables import ReplacedTable, SummedTable
@@ -39,6 +39,14 @@ def _totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _reached(totals: DataFrame) -> int | None:
+    """The first day, as a number, up to which the believed share of the lines lies; none without lines."""
+    days = totals.groupBy("day").agg(F.sum("n_lines").alias("n"))
+    # One row for each day goes through the windows.
+    days = days.select("day", F.sum("n").over(Window.orderBy("day")).alias("so_far"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    return days.where(F.col("so_far") >= BELIEVED * F.col("all")).agg(F.min(F.unix_date("day")).alias("d")).first()["d"]
+
+
 def daily_trips_stream(
     spark: SparkSession,
     source_dir: str,
@@ -53,22 +61,24 @@ def daily_trips_stream(
     ``lateness_days``, if that is later. Days before it are closed. A few lines with stray
     future dates, such as a 13th month, thus close nothing. Tables under ``state_dir``:
     ``result`` (closed days), ``table`` (sums of each day, read by ``open_days``), ``late`` (totals of
-    lines for days that were closed already) and ``clock``. Every line with a readable date
-    counts in exactly one of closed, open and late days.
+    lines for days that were closed already), ``arrived`` (sums of the newest batch) and ``clock``. Every
+    line with a readable date counts in exactly one of closed, open and late days.
     """
     table, clock = _tables(state_dir)
+    arrived = ReplacedTable(f"{state_dir}/arrived")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        day = lenient_mdy_date(F.col("date_text")).cast("date")
-        rows = ingest_trips(batch).rows.withColumn("day", day).where(F.col("day").isNotNull())
+        # The lines are parsed once; all below reads a row for each day and base.
+        arrived.write(_totals(with_date(ingest_trips(batch).rows).where(F.col("day").isNotNull())), batch_id)
+        totals = arrived.read(spark, batch_id)
         closed = clock.read(spark, batch_id - 1).first()["closed_before"] if batch_id else None
-        reached = rows.agg(F.percentile_approx(F.unix_date("day"), BELIEVED).alias("d")).first()["d"]
+        reached = _reached(totals)
         reached = None if reached is None else reached - int(lateness_days)
         now = max((d for d in (closed, reached) if d is not None), default=None)
 
         still_open = _not_before(closed)
-        _totals(rows.where(~still_open)).write.mode("overwrite").parquet(f"{state_dir}/late/batch={batch_id}")
-        table.add(_totals(rows.where(still_open)), batch_id, keep=still_open)
+        totals.where(~still_open).write.mode("overwrite").parquet(f"{state_dir}/late/batch={batch_id}")
+        table.add(totals.where(still_open), batch_id, keep=still_open)
         done = F.lit(False) if now is None else F.unix_date("day") < now
         closing = table.read(spark, batch_id).where(still_open & done)
         closing.write.mode("overwrite").parquet(f"{state_dir}/result/batch={batch_id}")

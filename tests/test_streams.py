@@ -107,6 +107,20 @@ def test_daily_trips_close_days_in_spite_of_stray_dates(spark, scratch):
     assert rows(windowed.open_days(spark, f"{scratch}/state")) == still_open
 
 
+def test_daily_trips_parse_each_line_once(spark, scratch, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(windowed, "ingest_trips", lambda lines: ingest_trips(lines.mapInArrow(counted, lines.schema)))
+    source = _trips(spark, f"{scratch}/in", [[("1/1/2015", 1)] * 30, [("2/15/2015", 2)] * 20])
+    _run(windowed.daily_trips_stream(spark, source, f"{scratch}/state"))
+    assert parsed.value == 50
+
+
 def test_every_dated_line_counts_once(spark, sf001, scratch):
     source, _ = _arrivals(spark, f"{sf001}/trip_lines.parquet", f"{scratch}/t", 6)
     _run(windowed.daily_trips_stream(spark, source, f"{scratch}/s", lateness_days=5))
