@@ -18,6 +18,7 @@ from tally.operators.arrival import with_prior_max
 from tally.operators.tags import explode_tags, filter_by_tag
 from tally.functions.text import is_int64
 from tally.plans.common import Report, exact_mean, labelled_rejects
+from tally.session import stored
 from tally.sinks.text import write_key_value
 from tally.sources.ingest import ingest_movies, ingest_ratings
 from tally.plans.sql_parts import MOVIES_CTE, RATINGS_CTE, VIDEOS_CTE, half_up, with_ctes
@@ -169,11 +170,16 @@ def duplicate_movie_ids(movie_lines: DataFrame) -> DataFrame:
 
 
 def orphan_ratings(movie_lines: DataFrame, rating_lines: DataFrame) -> DataFrame:
-    """Ratings whose movie id text names no movie, counted per id with distinct users."""
+    """Ratings whose movie id text names no movie, counted per id with distinct users.
+
+    The ids are found first and stored. There are few as a rule, so they are broadcast, and only
+    orphaned ratings are kept apart by user.
+    """
     movie_ids = ingest_movies(movie_lines).rows.select("movie_id").distinct()
-    pairs = count_by(ingest_ratings(rating_lines).rows, ["movie_id", "user_id"])
-    orphans = pairs.join(movie_ids, "movie_id", "left_anti")
-    return orphans.groupBy("movie_id").agg(
+    ratings = ingest_ratings(rating_lines).rows
+    unknown = stored(ratings.select("movie_id").distinct().join(movie_ids, "movie_id", "left_anti"), "unknown_ids")
+    pairs = count_by(ratings.join(unknown, "movie_id", "left_semi"), ["movie_id", "user_id"])
+    return pairs.groupBy("movie_id").agg(
         F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_users")
     )
 

@@ -183,3 +183,10 @@ def test_categories_k_keeps_all(spark):
 
     rows = videos.top_rated_categories(lines_df(spark, VIDEOS), 100).rows.collect()
     assert len(rows) == 4
+
+
+def test_only_orphaned_ratings_are_kept_by_user(spark):
+    ratings = ["5::1::3::0", "5::2::3::0", "5::2::4::0", "6::2::4::0", "6::02::4::0"]
+    found = movies.orphan_ratings(lines_df(spark, ["1::T::A"]), lines_df(spark, ratings))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("02", 1, 1), ("2", 3, 2)]
