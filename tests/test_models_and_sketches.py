@@ -113,3 +113,18 @@ def test_rounds_move_no_rating_pairs_to_their_users(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.sql(f"DROP TABLE {stored.inputFiles()[0].split('/')[-2].replace('-', '_')}")
+
+
+def test_prediction_parses_each_line_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    ingest = lambda lines, **options: ingest_ratings(lines.mapInArrow(counted, lines.schema), **options)
+    monkeypatch.setattr(biases, "ingest_ratings", ingest)
+    lines = [f"{i % 7}::{i % 5}::{i % 5 + 1}::{i}" for i in range(50)]
+    assert biases.predict_held_out(lines_df(spark, lines), rounds=1).count() == 6  # from the 0.9 quantile on
+    assert parsed.value == 50
