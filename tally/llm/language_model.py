@@ -3,22 +3,25 @@
 Counts of words and word pairs are combined per hash bucket in Spark. A count is stored as a
 level on a logarithmic scale: a key of level L is put into the filter as (key, 1) to (key, L),
 and a reader probes for (key, 1), (key, 2) and so on until one is missing. The filter grows with
-the corpus up to ``FILTER_BYTES``. It is broadcast, and every text is scored by interpolating pair
-and word probabilities. In a larger corpus the rarest words and pairs stay out of the filter; texts
+the corpus up to ``FILTER_BYTES``. Tasks write it to the shared folder, every executor fetches the file,
+and every text is scored by interpolating pair and word probabilities. In a larger corpus the rarest words and pairs stay out of the filter; texts
 then ask the buckets for the levels of all keys that it doesn't hold.
 
 Beside the model's score each text gets its exact smoothed unigram score. The counts of the
-``COMMON_WORDS`` most frequent words are broadcast for it, and occurrences of all other words
+``COMMON_WORDS`` most frequent words lie in the same file for it, and occurrences of all other words
 are sent to the buckets that hold their counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,14 +135,11 @@ class CountFilter:
     Keys below the level ``least`` aren't in it.
     """
 
-    def __init__(self, bits: int, segments: list[tuple[int, bytes]], least: int = 1):
-        self.shift, self.least = np.uint64(64 - bits), least
+    def __init__(self, bits: int, buckets: np.ndarray, sizes: np.ndarray, data: np.ndarray, least: int = 1):
+        """``data`` has the segments of ``buckets`` one after another, of ``sizes`` bytes."""
+        self.shift, self.least, self.data = np.uint64(64 - bits), least, data
         self.begin, self.length = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.uint64)
-        at = 0
-        for bucket, data in segments:
-            self.begin[bucket], self.length[bucket] = at * 8, len(data) * 8
-            at += len(data)
-        self.data = np.frombuffer(b"".join(data for _, data in segments), np.uint8)
+        self.begin[buckets], self.length[buckets] = (np.cumsum(sizes) - sizes) * 8, sizes * 8
 
     @staticmethod
     def places(keys: np.ndarray, level: np.ndarray | int, probe: int, length: np.ndarray | int) -> np.ndarray:
@@ -174,28 +174,61 @@ class CountFilter:
         return np.where(found >= self.least, found, 0)
 
 
-def build_filter(counts: DataFrame, bits: int) -> CountFilter:
-    """The filter of a stored ``ngram_counts`` table, of at most about FILTER_BYTES."""
-    levels = np.arange(len(LEVELS) + 1)
-    entries = (_level_sums(counts, "word_levels") + _level_sums(counts, "pair_levels")) * levels
+@dataclass
+class KnownCounts:
+    """The filter and the common words' counts, in a file that each executor fetches from the shared folder.
+
+    A task that asks for ``value`` reads the file once. The file must stay as long as the session.
+    """
+
+    file: str
+    bits: int
+    least: int
+
+    @cached_property
+    def value(self) -> tuple[CountFilter, np.ndarray, np.ndarray]:
+        """(filter, sorted keys of the common words, their exact counts)"""
+        file = pq.ParquetFile(SparkFiles.get(self.file), memory_map=True)
+        rows = file.read(["bucket", "size", "words", "word_counts"])
+        sizes = rows.column("size").to_numpy()
+        data, at = np.empty(sizes.sum(), np.uint8), 0
+        for batch in file.iter_batches(16, columns=["bits"]):
+            for segment in batch.column(0):
+                size = len(segment.as_buffer())
+                data[at : at + size] = np.frombuffer(segment.as_buffer(), np.uint8)
+                at += size
+        keys = np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint64)
+        counts = np.frombuffer(b"".join(rows.column("word_counts").to_pylist()), np.int64)
+        order = np.argsort(keys)
+        return CountFilter(self.bits, rows.column("bucket").to_numpy(), sizes, data, self.least), keys[order], counts[order]
+
+
+def known_counts(counts: DataFrame, bits: int) -> KnownCounts:
+    """The filter of a stored ``ngram_counts`` table, of at most about FILTER_BYTES, and at most COMMON_WORDS words."""
+    word_levels = _level_sums(counts, "word_levels")
+    entries = (word_levels + _level_sums(counts, "pair_levels")) * np.arange(len(LEVELS) + 1)
     least = _least_level(entries, FILTER_BYTES * 8 // BITS_PER_ENTRY)
+    common = _least_level(word_levels, COMMON_WORDS)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            segments = []
-            for words, word_counts, pairs, pair_counts in zip(*(batch.column(i) for i in range(1, 5))):
-                keys = np.frombuffer(words.as_buffer().to_pybytes() + pairs.as_buffer().to_pybytes(), np.uint64)
-                count = np.frombuffer(word_counts.as_buffer().to_pybytes() + pair_counts.as_buffer().to_pybytes(), np.int64)
-                level = _level(count)
-                segments.append(CountFilter.segment(keys[level >= least], level[level >= least]))
-            yield pa.record_batch({"bucket": batch.column("bucket"), "bits": pa.array(segments, pa.binary())})
+            for bucket, *packed in zip(*batch.columns):
+                words, pairs = (np.frombuffer(x.as_buffer(), np.uint64) for x in packed[::2])
+                n_words, n_pairs = (np.frombuffer(x.as_buffer(), np.int64) for x in packed[1::2])
+                keys, level = np.concatenate((words, pairs)), _level(np.concatenate((n_words, n_pairs)))
+                segment = CountFilter.segment(keys[level >= least], level[level >= least])
+                often = level[: len(words)] >= common
+                row = [bucket.as_py(), len(segment), segment, words[often].tobytes(), n_words[often].tobytes()]
+                yield pa.record_batch([pa.array([x]) for x in row], ["bucket", "size", "bits", "words", "word_counts"])
 
     packed = counts.select("bucket", "words", "word_counts", "pairs", "pair_counts")
-    rows = packed.mapInArrow(build, "bucket bigint, bits binary").collect()
-    return CountFilter(bits, [(r[0], bytes(r[1])) for r in rows], least)
+    rows = packed.mapInArrow(build, "bucket bigint, size bigint, bits binary, words binary, word_counts binary")
+    path = stored(rows.repartition(1), "known-counts").inputFiles()[0]
+    counts.sparkSession.sparkContext.addFile(path)
+    return KnownCounts(path.rsplit("/", 1)[1], bits, least)
 
 
-def _rarer_levels(rows: DataFrame, counts: DataFrame, known: Broadcast, bits: int) -> DataFrame:
+def _rarer_levels(rows: DataFrame, counts: DataFrame, known: KnownCounts, bits: int) -> DataFrame:
     """(chunk, keys, levels): the keys of each chunk of texts that were counted but aren't in the filter."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,26 +275,7 @@ def _rarer_levels(rows: DataFrame, counts: DataFrame, known: Broadcast, bits: in
     return asked.cogroup(buckets).applyInArrow(answer, "chunk bigint, keys binary, levels binary")
 
 
-def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and exact counts of the most frequent words, at most COMMON_WORDS."""
-    least = _least_level(_level_sums(counts, "word_levels"), COMMON_WORDS)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for words, n in zip(batch.column("words"), batch.column("word_counts")):
-                keys, n = np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.int64)
-                often = _level(n) >= least
-                found.append((keys[often].tobytes(), n[often].tobytes()))
-            yield pa.record_batch([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], ["keys", "counts"])
-
-    rows = counts.select("words", "word_counts").mapInArrow(pick, "keys binary, counts binary").collect()
-    keys = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
-    order = np.argsort(keys)
-    return keys[order], np.frombuffer(b"".join(r[1] for r in rows), np.int64)[order]
-
-
-def _scored(docs: DataFrame, known: Broadcast, n_tokens: int, n_words: int, bits: int, rarer: DataFrame | None) -> DataFrame:
+def _scored(docs: DataFrame, known: KnownCounts, n_tokens: int, n_words: int, bits: int, rarer: DataFrame | None) -> DataFrame:
     """A row per text with what is known in its task, and packed rows of rarer words for the buckets.
 
     ``rarer`` has the levels that the filter lacks, if it lacks any.
@@ -361,11 +375,11 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     counts = stored(ngram_counts(docs.where(~held_out)), "ngram-counts")
     n_tokens = counts.agg(F.sum("total")).first()[0] or 0
     n_words = int(_level_sums(counts, "word_levels").sum())
-    known = docs.sparkSession.sparkContext.broadcast((build_filter(counts, bits), *_common_words(counts)))
+    known = known_counts(counts, bits)
 
     rows = docs.select(F.monotonically_increasing_id().alias("uid"), "doc_id", held_out.alias("held_out"), "text")
     rarer = None
-    if known.value[0].least > 1:
+    if known.least > 1:
         rows = stored(rows, "numbered-texts")  # so that every step sees the same numbers
         rarer = _rarer_levels(rows, counts, known, bits)
     scored = stored(_scored(rows, known, n_tokens, n_words, bits, rarer), "scored-texts")

@@ -107,3 +107,11 @@ def test_toxicity_learns_words_and_reads_clauses(spark):
     untaught = learn_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     plain = docs.where("doc_id = 503").selectExpr("doc_id", "text").union(spark.createDataFrame([(1, "He said it was not stupid.")]))
     assert {r.doc_id: r.predicted for r in score_toxicity(plain, untaught).collect()} == {503: 1, 1: 0}
+
+
+def test_counts_do_not_pass_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda *_: pytest.fail("the counts were broadcast"))
+    rows = spark.range(300).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 300), i -> hash(id, i))) as text")
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: pytest.fail("collected") if "binary" in dict(df.dtypes).values() else collect(df))
+    assert language_model_scores(rows).count() == 300
