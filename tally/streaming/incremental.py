@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.operators.aggregate import count_by
 from tally.operators.tags import explode_tags
 from tally.plans.common import exact_mean
-from tally.plans.movies import DEFAULT_TAG, tagged_movies
+from tally.plans.movies import DEFAULT_TAG, rating_stats, tagged_movies
 from tally.plans.trips import MEASURES
 from tally.plans.videos import category_sums, rank_categories
 from tally.operators.calendar import with_weekday
@@ -187,7 +187,7 @@ def top_rated_movies_stream(
 ) -> StreamingQuery:
     """Keep the top-K tagged movies current while rating lines arrive.
 
-    ``movie_lines`` is read whole. Per-movie rating counts and sums of the tagged ids are
+    ``movie_lines`` is read whole. Ratings are combined per movie before they meet the tagged ids, and these sums are
     added to ``table``; after each batch the ranking (unrated movies last, 'NaN')
     is made from them and replaces the last ``result``.
     """
@@ -201,11 +201,7 @@ def top_rated_movies_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest_ratings(batch)
         _quarantine(parsed, f"{state_dir}/quarantine", batch_id)
-        delta = (
-            parsed.rows.join(movies.select("movie_id"), "movie_id", "left_semi")
-            .groupBy("movie_id")
-            .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum(F.col("rating").cast("bigint")).alias("sum_rating"))
-        )
+        delta = rating_stats(parsed.rows).join(movies.select("movie_id"), "movie_id", "left_semi")
         table.add(delta, batch_id)
         scored = movies.join(table.read(spark, batch_id), "movie_id", "left").withColumn("mean", exact_mean("sum_rating", "n_ratings"))
         best = top_k(scored, "mean", k, "movie_id")

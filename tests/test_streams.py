@@ -11,6 +11,7 @@ from tally.sources.ingest import ingest_trips
 from tally.plans import genres, movies, trips, videos
 from tally.streaming import incremental, windowed
 from tally.streaming.tables import ReplacedTable, SummedTable, parts_after
+from tests.conftest import lines_df
 
 
 def _arrivals(spark, table, folder, n):
@@ -83,6 +84,27 @@ def test_ranked_streams_equal_batch(spark, sf001, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_ratings_are_combined_before_they_meet_the_tagged_movies(spark, scratch, monkeypatch):
+    plans, add = [], SummedTable.add
+
+    def planned(table, delta, batch):
+        plans.append(delta._jdf.queryExecution().optimizedPlan().toString())
+        add(table, delta, batch)
+
+    monkeypatch.setattr(SummedTable, "add", planned)
+    # Made-up lines.
+    lines_df(spark, ["1::1::5::0", "2::1::4::0", "3::2::1::0"]).coalesce(1).write.parquet(f"{scratch}/in")
+    tagged = lines_df(spark, ["1::One (2000)::Fantasy", "2::Two (2001)::Drama"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for many tagged movies
+    try:
+        _run(incremental.top_rated_movies_stream(spark, tagged, f"{scratch}/in", f"{scratch}/state", 10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans[0].index("Join LeftSemi") < plans[0].index("Aggregate")
+    ranked = incremental.current_ranking(spark, f"{scratch}/state")
+    assert [(r.movie_id, r.title, r.avg_rating) for r in ranked.collect()] == [("1", "One (2000)", "4.5")]
+
+
 def _trips(spark, folder, files):
     """Each list of (date, trips) as one file of made-up trip lines, in order."""
     n = 0
